@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what the warehouse queries return."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(name: str) -> str:
+    """The text of ``<name>.sql`` in this folder."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def over_warehouse(select: str) -> str:
+    """A query over the warehouse CTEs: the mart chain followed by ``select``."""
+    return load("warehouse_ctes") + "\n" + select
