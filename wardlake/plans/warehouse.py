@@ -173,11 +173,10 @@ def stage(raw: RawTables, reading_filter: Column | None = None) -> Staged:
     landed = landing.landing_readings(raw.care_export)
     if reading_filter is not None:
         landed = landed.where(reading_filter)
-    std_readings = landing.standardize_readings(landed)
     return Staged(
         scores=staging.stg_scores(bronze.bronze_scores(raw.performance_export)),
         hospitals=staging.stg_hospital_attributes(bronze.bronze_hospitals(std_hospitals)),
-        readings=staging.stg_ed_readings(bronze.bronze_readings(std_readings)),
+        readings=staged_readings(landed),
         measure_catalog=raw.measure_catalog,
         reporting_periods=raw.reporting_periods,
         payment_tiers=raw.payment_tiers,
@@ -186,8 +185,12 @@ def stage(raw: RawTables, reading_filter: Column | None = None) -> Staged:
 
 def stage_for_years(raw: RawTables, years: Sequence[int] | None) -> Staged:
     """Staging with ED readings narrowed to the reporting windows of ``years``."""
-    windows = ed_windows(raw.reporting_periods, years)
-    return stage(raw, _window_filter(windows))
+    return stage(raw, window_filter(raw.reporting_periods, years))
+
+
+def window_filter(reporting_periods: DataFrame, years: Sequence[int] | None) -> Column:
+    """Predicate keeping raw reading rows dated in one of the ED windows of ``years``."""
+    return _window_filter(ed_windows(reporting_periods, years))
 
 
 def _explode_years(df: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -232,8 +235,18 @@ def readings_in_windows(s: Staged, years: Sequence[int] | None) -> DataFrame:
     Adds ``report_year`` (the window's fiscal year) and ``period_key``.
     Readings matching no window are dropped.
     """
-    windows = bounded_broadcast(ed_windows(s.reporting_periods, years), MAX_LOOKUP_ROWS)
-    r = s.readings.withColumn("_domain", measure_domain(F.col("measure_id")))
+    return windowed_readings(s.readings, s.reporting_periods, years)
+
+
+def staged_readings(landed: DataFrame) -> DataFrame:
+    """Landed ED reading rows through standardization, Bronze cleaning and staging."""
+    return staging.stg_ed_readings(bronze.bronze_readings(landing.standardize_readings(landed)))
+
+
+def windowed_readings(readings: DataFrame, reporting_periods: DataFrame, years: Sequence[int] | None) -> DataFrame:
+    """Staged readings matched to the reporting window (and fiscal year) of their measure."""
+    windows = bounded_broadcast(ed_windows(reporting_periods, years), MAX_LOOKUP_ROWS)
+    r = readings.withColumn("_domain", measure_domain(F.col("measure_id")))
     cond = (
         (r["_domain"] == windows["_domain"])
         & (r["start_date"] == windows["_start"])

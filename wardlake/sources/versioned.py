@@ -1,0 +1,64 @@
+"""A stored table kept as numbered versions, for merges that must be safe to re-run.
+
+Each version is one ``version=<n>`` partition of a Parquet folder, written
+with dynamic partition overwrite: writing version ``n`` again (say, after a
+restart) replaces exactly that version, and a failed write leaves earlier
+versions untouched.  Readers take the highest version.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "version"
+
+
+def _all(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The highest stored version (below ``before`` when given), or None for an empty table."""
+    df = _all(spark, path)
+    if df is None:
+        return None
+    if before is not None:
+        df = df.where(F.col(VERSION) < before)
+    return df.agg(F.max(VERSION)).collect()[0][0]
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(path).where(F.col(VERSION) == version).drop(VERSION)
+
+
+def current_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the highest version (below ``before``), or None when there is none."""
+    v = latest_version(spark, path, before)
+    return None if v is None else read_version(spark, path, v)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    df = current_version(spark, path)
+    if df is None:
+        raise ValueError(f"no stored version under {path}")
+    return df
+
+
+def write_version(spark: SparkSession, path: str, df: DataFrame, version: int | None = None) -> int:
+    """Store ``df`` as ``version`` (next after the latest when None); returns the version."""
+    if version is None:
+        last = latest_version(spark, path)
+        version = 1 if last is None else last + 1
+    (
+        df.withColumn(VERSION, F.lit(int(version)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(VERSION)
+        .parquet(path)
+    )
+    return version
