@@ -14,9 +14,12 @@ from wardlake.operators.lookup import row_count_at_most
 MAX_TIERS = 10_000
 
 
-def tier_bands(tiers: DataFrame, threshold: str = "min_score") -> DataFrame:
-    """Each tier as a half-open band ``[threshold, next threshold)``; the top band is open."""
-    if not row_count_at_most(tiers, MAX_TIERS):
+def tier_bands(tiers: DataFrame, threshold: str = "min_score", checked: bool = False) -> DataFrame:
+    """Each tier as a half-open band ``[threshold, next threshold)``; the top band is open.
+
+    ``checked`` says the caller has already bounded the tier table's size.
+    """
+    if not checked and not row_count_at_most(tiers, MAX_TIERS):
         raise ValueError(f"tier table holds more than {MAX_TIERS} rows; expected a small lookup")
     order = Window.orderBy(F.col(threshold).asc())
     return tiers.withColumn("_band_upper", F.lead(threshold).over(order))
@@ -28,6 +31,7 @@ def attach_tier(
     tiers: DataFrame,
     take: Sequence[str] = ("tier_label", "adjustment_rate"),
     threshold: str = "min_score",
+    checked: bool = False,
 ) -> DataFrame:
     """Add the ``take`` columns of the tier with the greatest threshold not above ``score``.
 
@@ -35,7 +39,7 @@ def attach_tier(
     once from the (size-checked) tier table and broadcast, so each row is
     matched against a few bands locally with no shuffle of ``df``.
     """
-    bands = tier_bands(tiers, threshold).select(
+    bands = tier_bands(tiers, threshold, checked).select(
         F.col(threshold).alias("_band_lower"), "_band_upper", *take
     )
     s = F.col(score)

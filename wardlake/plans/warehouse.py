@@ -9,7 +9,8 @@ Scale notes:
 * Readings are narrowed to the requested years' reporting windows *before*
   de-duplication.  The window dates are part of the reading key, so the filter
   commutes with the de-duplication and only the wanted years are shuffled.
-* The three lookups are fixed-size; they are broadcast after a row-count check.
+* The three lookups are fixed-size; they are broadcast after one combined
+  row-count check (``checked_lookups``).
 * The hospital dimension and the facts stay shuffle joins (hospitals grow with
   the data); the mart's left joins all key on ``(ccn, report_year)`` so the
   aggregated sides arrive already partitioned.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import parse_us_date
 from wardlake.functions.keys import surrogate_key
-from wardlake.operators.lookup import bounded_broadcast, row_count_at_most
+from wardlake.operators.lookup import row_count_at_most
 from wardlake.operators.ranks import percent_rank_nulls_last
 from wardlake.operators.reshape import pivot_max, unpivot_columns
 from wardlake.operators.tiers import attach_tier
@@ -136,13 +137,33 @@ def ed_windows(reporting_periods: DataFrame, years: Sequence[int] | None) -> Dat
     )
 
 
+def checked_lookups(raw: RawTables) -> RawTables:
+    """The raw tables with the three lookups marked for broadcast after one size check.
+
+    All three row counts come from a single small job; a lookup over
+    ``MAX_LOOKUP_ROWS`` is left unmarked and joined with a shuffle instead.
+    """
+    lookups = {
+        "measure_catalog": raw.measure_catalog,
+        "reporting_periods": raw.reporting_periods,
+        "payment_tiers": raw.payment_tiers,
+    }
+    tagged = None
+    for name, df in lookups.items():
+        part = df.limit(MAX_LOOKUP_ROWS + 1).select(F.lit(name).alias("lookup"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    sizes = {r["lookup"]: r["n"] for r in tagged.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
+    marked = {
+        name: (F.broadcast(df) if sizes.get(name, 0) <= MAX_LOOKUP_ROWS else df) for name, df in lookups.items()
+    }
+    return RawTables(care_export=raw.care_export, performance_export=raw.performance_export, **marked)
+
+
 def _window_filter(windows: DataFrame) -> Column:
     """A predicate on raw reading rows keeping those whose dates match one of ``windows``.
 
-    The window list is a handful of rows of a fixed lookup (size checked).
+    The window list is a handful of rows of a fixed lookup.
     """
-    if not row_count_at_most(windows, MAX_LOOKUP_ROWS):
-        raise ValueError("too many reporting windows for a lookup")
     start, end = parse_us_date("start_date"), parse_us_date("end_date")
     pairs = {(r["_start"], r["_end"]) for r in windows.select("_start", "_end").collect()}
     cond = F.lit(False)
@@ -245,7 +266,7 @@ def staged_readings(landed: DataFrame) -> DataFrame:
 
 def windowed_readings(readings: DataFrame, reporting_periods: DataFrame, years: Sequence[int] | None) -> DataFrame:
     """Staged readings matched to the reporting window (and fiscal year) of their measure."""
-    windows = bounded_broadcast(ed_windows(reporting_periods, years), MAX_LOOKUP_ROWS)
+    windows = ed_windows(reporting_periods, years)
     r = readings.withColumn("_domain", measure_domain(F.col("measure_id")))
     cond = (
         (r["_domain"] == windows["_domain"])
@@ -270,7 +291,7 @@ def fact_ed_measure(s: Staged, readings_y: DataFrame) -> DataFrame:
     Every reading's ccn is in the hospital dimension by construction (the
     dimension holds every ED hospital), so its key is computed directly.
     """
-    measures = bounded_broadcast(dim_measure(s.measure_catalog).select("measure_key", "measure_id"), MAX_LOOKUP_ROWS)
+    measures = dim_measure(s.measure_catalog).select("measure_key", "measure_id")
     return readings_y.join(measures, "measure_id").select(
         surrogate_key("ccn").alias("hospital_key"),
         "measure_key",
@@ -299,10 +320,8 @@ def fact_domain_score(s: Staged, years: Sequence[int]) -> DataFrame:
         [(col, {"measure_id": mid, "domain": dom}) for col, mid, dom in DOMAIN_MEASURES],
         "domain_score",
     )
-    measures = bounded_broadcast(dim_measure(s.measure_catalog).select("measure_key", "measure_id"), MAX_LOOKUP_ROWS)
-    periods = bounded_broadcast(
-        dim_fiscal_period(s.reporting_periods).select("fiscal_period_key", "fiscal_year", "domain"), MAX_LOOKUP_ROWS
-    )
+    measures = dim_measure(s.measure_catalog).select("measure_key", "measure_id")
+    periods = dim_fiscal_period(s.reporting_periods).select("fiscal_period_key", "fiscal_year", "domain")
     return (
         long.join(measures, "measure_id")
         .join(periods, ["fiscal_year", "domain"])
@@ -323,7 +342,7 @@ def fact_domain_score(s: Staged, years: Sequence[int]) -> DataFrame:
 def fact_performance(s: Staged, years: Sequence[int], base: float = DEFAULT_BASE_REVENUE) -> DataFrame:
     """Total score per hospital and year with its synthetic tier and a labelled synthetic impact."""
     tiered = attach_tier(
-        scores_for_years(s, years), TOTAL_SCORE, s.payment_tiers, ("tier_label", "adjustment_rate")
+        scores_for_years(s, years), TOTAL_SCORE, s.payment_tiers, ("tier_label", "adjustment_rate"), checked=True
     )
     return tiered.select(
         surrogate_key("ccn").alias("hospital_key"),
@@ -355,7 +374,7 @@ class Warehouse:
 def build(raw: RawTables, years: Sequence[int], base: float = DEFAULT_BASE_REVENUE) -> Warehouse:
     """Stage the raw tables and define the dimensions and facts for ``years`` (lazily)."""
     years = tuple(int(y) for y in years)
-    s = stage_for_years(raw, years)
+    s = stage_for_years(checked_lookups(raw), years)
     readings_y = readings_in_windows(s, years)
     return Warehouse(
         staged=s,
