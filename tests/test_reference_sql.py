@@ -1,0 +1,37 @@
+import pytest
+
+from compare import duck, rows_of_duck, rows_of_spark, same_multiset
+from wardlake.plans import audits, findings, models, reports
+from wardlake.plans.sql import OVER_WAREHOUSE, reference_sql
+
+JOBS = {
+    "coverage_counts": findings.coverage_counts,
+    "state_ed_summary": reports.state_ed_summary,
+    "volume_group_summary": reports.volume_group_summary,
+    "dollar_impact_by_state": reports.dollar_impact_by_state,
+    "volume_mix_by_state": reports.volume_mix_by_state,
+    "slowest_boarding_by_state": reports.slowest_boarding_by_state,
+    "boarding_quartile_summary": findings.boarding_quartile_summary,
+    "ed_summary_pivot": models.ed_summary_pivot,
+    "dim_hospital": models.dim_hospital,
+    "dim_measure": models.dim_measure,
+    "dim_fiscal_period": models.dim_fiscal_period,
+    "fact_performance": models.fact_performance,
+    "fact_ed_measure": models.fact_ed_measure,
+    "fact_domain_score": models.fact_domain_score,
+    "stg_scores": models.stg_scores,
+    "stg_hospital_attributes": models.stg_hospital_attributes,
+    "stg_ed_readings": models.stg_ed_readings,
+}
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(OVER_WAREHOUSE) == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, sf001, name):
+    df = JOBS[name](spark, sf001)
+    cols = df.columns
+    ok, extra, missing = same_multiset(rows_of_spark(df, cols), rows_of_duck(duck(sf001), reference_sql(name), cols))
+    assert ok, (extra, missing)

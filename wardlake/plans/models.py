@@ -86,9 +86,12 @@ def fact_performance(spark: SparkSession, root: str, fy: int = FY, base: float =
     return wh.build(_raw(spark, root), [fy], base).fact_performance.select(*FACT_PERFORMANCE_COLUMNS)
 
 
-def mart(spark: SparkSession, root: str, fy: int = FY) -> DataFrame:
-    """The wide per-hospital mart for one fiscal year (not stored)."""
-    return wh.build_mart(_raw(spark, root), fy)
+def mart(spark: SparkSession, root: str, fy: int = FY, ranks: bool = True) -> DataFrame:
+    """The wide per-hospital mart for one fiscal year (not stored).
+
+    ``ranks=False`` leaves the two percentile columns null and skips computing them.
+    """
+    return wh.build_mart(_raw(spark, root), fy, ranks=ranks)
 
 
 def ed_vs_performance_mart(spark: SparkSession, root: str, fy: int = FY) -> DataFrame:

@@ -224,32 +224,32 @@ def hospitals_per_condition(care_export: DataFrame) -> DataFrame:
 
 def state_ed_summary(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
     """Boarding time and score summarized per state for one fiscal year."""
-    return state_summary(models.mart(spark, root, fy))
+    return state_summary(models.mart(spark, root, fy, ranks=False))
 
 
 def volume_group_summary(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
     """Boarding, door-to-departure and score summarized per ED volume category."""
-    return volume_summary(models.mart(spark, root, fy))
+    return volume_summary(models.mart(spark, root, fy, ranks=False))
 
 
 def slowest_boarding_by_state(spark: SparkSession, root: str, fy: int = models.FY, k: int = 5) -> DataFrame:
     """The k hospitals with the longest boarding time in each state."""
-    return slowest_by_state(models.mart(spark, root, fy), k)
+    return slowest_by_state(models.mart(spark, root, fy, ranks=False), k)
 
 
 def dollar_impact_by_state(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
     """Labelled synthetic dollar impact of payment tiers per state."""
-    return impact_by_state(models.mart(spark, root, fy))
+    return impact_by_state(models.mart(spark, root, fy, ranks=False))
 
 
 def volume_mix_by_state(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
     """Distribution of ED volume categories within each state."""
-    return volume_mix(models.mart(spark, root, fy))
+    return volume_mix(models.mart(spark, root, fy, ranks=False))
 
 
 def approx_state_boarding_median(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
     """Approximate median boarding time per state for very large inputs."""
-    return approx_state_median(models.mart(spark, root, fy))
+    return approx_state_median(models.mart(spark, root, fy, ranks=False))
 
 
 def tps_year_over_year(spark: SparkSession, root: str) -> DataFrame:

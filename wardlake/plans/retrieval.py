@@ -176,7 +176,7 @@ def changes(current: DataFrame, previous: DataFrame) -> DataFrame:
 
 def _build(spark: SparkSession, root: str, fy: int) -> tuple[wh.Warehouse, DataFrame]:
     w = wh.build(RawTables.load(spark, root), [fy])
-    return w, wh.mart(w).drop(wh.YEAR)
+    return w, wh.mart(w, ranks=False).drop(wh.YEAR)
 
 
 def build_profiles(spark: SparkSession, root: str, fy: int) -> DataFrame:
@@ -215,7 +215,7 @@ def hospital_list_page(
     position: Position | None = None,
 ) -> DataFrame:
     """One page of the filtered, sorted hospital list."""
-    return list_page(models.mart(spark, root, fy), filters, sort, descending, limit, position).select(
+    return list_page(models.mart(spark, root, fy, ranks=False), filters, sort, descending, limit, position).select(
         "page_pos", *LIST_COLUMNS, "has_more"
     )
 
@@ -230,7 +230,7 @@ def keyset_page_walk(
     limit: int = 50,
 ) -> DataFrame:
     """The whole filtered, sorted hospital list as pages."""
-    return page_walk(models.mart(spark, root, fy), filters, sort, descending, limit)
+    return page_walk(models.mart(spark, root, fy, ranks=False), filters, sort, descending, limit)
 
 
 def record_fingerprints(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:

@@ -13,3 +13,32 @@ def load(name: str) -> str:
 def over_warehouse(select: str) -> str:
     """A query over the warehouse CTEs: the mart chain followed by ``select``."""
     return load("warehouse_ctes") + "\n" + select
+
+
+# Queries stated by reference SQL over the warehouse CTEs, by query name.
+OVER_WAREHOUSE = (
+    "coverage_counts",
+    "state_ed_summary",
+    "volume_group_summary",
+    "dollar_impact_by_state",
+    "volume_mix_by_state",
+    "slowest_boarding_by_state",
+    "boarding_quartile_summary",
+    "ed_summary_pivot",
+    "dim_hospital",
+    "dim_measure",
+    "dim_fiscal_period",
+    "fact_performance",
+    "fact_ed_measure",
+    "fact_domain_score",
+    "stg_scores",
+    "stg_hospital_attributes",
+    "stg_ed_readings",
+)
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL of a query: the warehouse CTEs followed by the query's own statement."""
+    if name == "ed_vs_performance_mart":
+        return over_warehouse("select * from mart")
+    return over_warehouse(load(name))

@@ -1,0 +1,15 @@
+, both_metrics as (
+    select ed_boarding_time_minutes as x, total_performance_score as y
+    from mart where ed_boarding_time_minutes is not null and total_performance_score is not null
+),
+edges as (
+    select quantile_cont(x, 0.25) as e1, quantile_cont(x, 0.5) as e2, quantile_cont(x, 0.75) as e3 from both_metrics
+),
+bucketed as (
+    select b.*, 1 + (x > e1)::int + (x > e2)::int + (x > e3)::int as boarding_quartile
+    from both_metrics b, edges
+)
+select boarding_quartile,
+       case boarding_quartile when 1 then 'Q1 (fastest)' when 2 then 'Q2' when 3 then 'Q3' else 'Q4 (slowest)' end as label,
+       count(*) as n_hospitals, avg(x) as mean_boarding_minutes, avg(y) as mean_total_performance_score
+from bucketed group by boarding_quartile

@@ -1,0 +1,4 @@
+select present_in_ed, present_in_hvbp, count(*) as n_hospitals,
+       count(*) filter (where ed_boarding_time_minutes is not null and total_performance_score is not null)
+           as n_with_both_metrics
+from mart group by present_in_ed, present_in_hvbp

@@ -1,0 +1,2 @@
+select fiscal_period_key, fiscal_year, domain, performance_start, performance_end, lag_years, lag_note
+from dim_fiscal_period

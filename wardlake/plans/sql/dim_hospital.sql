@@ -1,0 +1 @@
+select * from dim_hospital

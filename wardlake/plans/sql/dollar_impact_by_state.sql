@@ -1,0 +1,4 @@
+select state, count(*) as n_hospitals, count(synthetic_tier_label) as n_tiered,
+       sum(estimated_dollar_impact_synthetic) as total_impact_synthetic,
+       count(*) filter (where estimated_dollar_impact_synthetic < 0) as n_negative
+from mart group by state

@@ -1,0 +1 @@
+select * from ed_summary

@@ -1,0 +1 @@
+select * from fact_domain_score

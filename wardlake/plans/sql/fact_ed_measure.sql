@@ -1,0 +1 @@
+select * from fact_ed_measure

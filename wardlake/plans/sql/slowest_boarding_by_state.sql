@@ -1,0 +1,5 @@
+select state, rank, ccn, hospital_name, ed_boarding_time_minutes
+from (
+    select *, row_number() over (partition by state order by ed_boarding_time_minutes desc, ccn asc) as rank
+    from mart where state is not null and ed_boarding_time_minutes is not null
+) where rank <= 5

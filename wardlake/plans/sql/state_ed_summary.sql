@@ -1,0 +1,5 @@
+select state, count(*) as n_hospitals, count(ed_boarding_time_minutes) as n_with_boarding,
+       avg(ed_boarding_time_minutes) as mean_boarding,
+       quantile_cont(ed_boarding_time_minutes, 0.5) as median_boarding,
+       avg(total_performance_score) as mean_tps
+from mart group by state

@@ -1,0 +1 @@
+select * from stg_readings

@@ -1,0 +1,5 @@
+select ed_volume_category, count(*) as n_hospitals, count(ed_boarding_time_minutes) as n_with_boarding,
+       quantile_cont(ed_boarding_time_minutes, 0.5) as median_boarding,
+       avg(median_arrival_to_departure_minutes) as mean_arrival_to_departure,
+       avg(total_performance_score) as mean_tps
+from mart group by ed_volume_category

@@ -1,0 +1,3 @@
+select state, ed_volume_category, count(*) as n_hospitals,
+       count(*) / sum(count(*)) over (partition by state) as share
+from mart group by state, ed_volume_category

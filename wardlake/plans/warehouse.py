@@ -388,12 +388,18 @@ def build(raw: RawTables, years: Sequence[int], base: float = DEFAULT_BASE_REVEN
     )
 
 
-def mart(w: Warehouse) -> DataFrame:
+RANK_COLUMNS = ("boarding_time_percentile_in_state", "boarding_time_percentile_in_volume_peer_group")
+
+
+def mart(w: Warehouse, ranks: bool = True) -> DataFrame:
     """The wide per-hospital table, one row per dimension row and year; nobody is lost.
 
     Left joins attach the ED pivot, the performance fact and the domain-score
     pivot; then boarding time is percent-ranked within state and within
-    volume category (nulls last, null groups kept) for each year.
+    volume category (nulls last, null groups kept) for each year.  With
+    ``ranks=False`` the two percentile columns are null and their joins are
+    skipped (Spark cannot prune a left join by itself), for queries that do
+    not read them.
     """
     domains = pivot_max(
         w.fact_domain_score,
@@ -402,14 +408,19 @@ def mart(w: Warehouse) -> DataFrame:
         {col: (dom, "domain_score") for col, _, dom in DOMAIN_MEASURES},
     )
     perf = w.fact_performance.drop("hospital_key")
-    # The joined rows feed the row side and both rank computations; a reliable
-    # checkpoint (in the shared checkpoint folder) computes them once and cuts
-    # the lineage back to the raw exports.
     joined = (
         w.dim_hospital.join(w.ed_summary, ["ccn", YEAR], "left")
         .join(perf, ["ccn", YEAR], "left")
         .join(domains, ["ccn", YEAR], "left")
-    ).checkpoint(eager=True)
+    )
+    if not ranks:
+        return joined.select(
+            *[F.lit(None).cast("double").alias(c) if c in RANK_COLUMNS else F.col(c) for c in MART_COLUMNS], YEAR
+        )
+    # The joined rows feed the row side and both rank computations; a reliable
+    # checkpoint (in the shared checkpoint folder) computes them once and cuts
+    # the lineage back to the raw exports.
+    joined = joined.checkpoint(eager=True)
     ranked = percent_rank_nulls_last(
         joined, "ed_boarding_time_minutes", [YEAR, "state"], "boarding_time_percentile_in_state"
     )
@@ -422,9 +433,11 @@ def mart(w: Warehouse) -> DataFrame:
     return ranked.select(*MART_COLUMNS, YEAR)
 
 
-def build_mart(raw: RawTables, fy: int = DEFAULT_FISCAL_YEAR, base: float = DEFAULT_BASE_REVENUE) -> DataFrame:
-    """The mart for one fiscal year, with the contract's 28 columns."""
-    return mart(build(raw, [fy], base)).drop(YEAR)
+def build_mart(
+    raw: RawTables, fy: int = DEFAULT_FISCAL_YEAR, base: float = DEFAULT_BASE_REVENUE, ranks: bool = True
+) -> DataFrame:
+    """The mart for one fiscal year, with its 28 columns."""
+    return mart(build(raw, [fy], base), ranks).drop(YEAR)
 
 
 def build_mart_all_years(raw: RawTables, base: float = DEFAULT_BASE_REVENUE) -> DataFrame:
