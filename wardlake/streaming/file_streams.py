@@ -23,7 +23,7 @@ from wardlake.operators.dedupe import keep_smallest_per_key
 from wardlake.plans import landing
 from wardlake.plans import warehouse as wh
 from wardlake.plans.ingest import SCORE_KEY, clean_scores, merge_by_key
-from wardlake.sources.csv_io import CSV_OPTIONS
+from wardlake.sources.csv_io import reader_options, restore_empty_text
 from wardlake.sources.tables import CARE_EXPORT_COLUMNS, PERFORMANCE_EXPORT_COLUMNS
 from wardlake.sources.versioned import current_version, read_current, write_version
 
@@ -34,14 +34,15 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
 
 def read_landing(spark: SparkSession, folder: str, columns: Sequence[str], files_per_batch: int = 1) -> DataFrame:
     """A stream of the headered CSV files arriving in ``folder``, every column text."""
-    return (
+    stream = (
         spark.readStream.schema(text_schema(columns))
-        .options(**CSV_OPTIONS)
+        .options(**reader_options())
         .option("multiLine", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .csv(folder)
     )
+    return restore_empty_text(stream)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
