@@ -9,6 +9,10 @@ from wardlake.session import run_folder
 
 STAGES = [
     ("language", stages.known_language),
+    ("near-duplicates", stages.one_of_each_group),
+    ("decontamination", stages.without_benchmark_passages),
+    ("secrets", stages.masked_secrets),
+    ("tokens", stages.token_ids),
 ]
 
 

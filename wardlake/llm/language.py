@@ -27,8 +27,9 @@ from wardlake.llm.text import as_bytes
 
 UNKNOWN = "und"
 SIZE = 4096
-# Labelled documents that the machines are fitted on, at most, spread evenly over the languages.
+# Labelled documents that the machines are fitted on, at most; rare languages come first.
 TRAINING_ROWS = 4_000
+PARTS = 64
 # Family of each language by its ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
     "germanic": "en de nl sv da no nb nn is af lb fy yi",
@@ -133,10 +134,12 @@ class LanguageModel:
 
 
 def train(documents: DataFrame, lang: str = "lang", key: str = "doc_id", text: str = "text", max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on the documents with a language, or on ``max_rows`` of them taken evenly from all languages."""
+    """Fit on the documents with a language, or on ``max_rows`` of them with rare languages first."""
     known = documents.where(F.col(key).isNotNull() & F.col(lang).isNotNull()).select(key, F.col(lang).alias("language"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64(key), key))
-    chosen = known.withColumn("place", place).where(F.col("place") <= max_rows).orderBy("place", "language").limit(max_rows).drop("place").distinct()
+    # A common language is ranked in parts, each of which offers its share.
+    part = Window.partitionBy("language", F.pmod(F.xxhash64(key), F.lit(PARTS))).orderBy(F.xxhash64(key, F.lit(1)), key)
+    ranked = known.withColumn("place", F.row_number().over(part)).where(F.col("place") <= -(-max_rows // PARTS))
+    chosen = ranked.orderBy("place", F.xxhash64(key), key).limit(max_rows).drop("place").distinct()
 
     @F.pandas_udf("binary")
     def counts_of(texts: pd.Series) -> pd.Series:

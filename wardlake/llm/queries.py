@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import bpe, credentials, decontamination, language, quality, toxicity, warc
+from wardlake.llm import bpe, credentials, decontamination, language, lattice, ngram_join, quality, topk, toxicity, warc
 from wardlake.llm.text import fold
 from wardlake.session import run_folder
 from wardlake.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def _is_fold(key: str, folds: int, number: int):
@@ -96,3 +97,22 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(places(F.filter("spans", lambda s: s["kind"] != "guess")).cast("binary"), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return ngram_join.near_duplicates(read_table(spark, root, "documents"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document; a fifth of the documents is held out from learning."""
+    pieces = lattice.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    held_out = _is_fold("doc_id", 5, 1)
+    scored = lattice.score(read_table(spark, root, "documents"), ~held_out, pieces)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    vectors = read_table(spark, root, "embeddings")
+    return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"))

@@ -1,14 +1,50 @@
-"""Stages of the corpus pipeline: each takes the documents so far and returns those it keeps, cleaned."""
+"""Stages of the corpus pipeline: each takes the documents so far and returns those it keeps, cleaned.
+
+All stages keep every column they are given.  An empty table stays empty.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import language
+from wardlake.llm import bpe, credentials, decontamination, language, ngram_join
+from wardlake.llm.queries import VOCABULARY
+from wardlake.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents in a recognisable language: those without a letter go."""
-    found = docs.withColumn("found", language.language("text", language.train(docs)))
-    return found.where(F.col("found.lang") != language.UNKNOWN).drop("found")
+    """Keep documents in a recognisable language: null texts and those without a letter go."""
+    found = docs.withColumn("_found", language.language("text", language.train(docs)))
+    return found.where(F.col("_found.lang") != language.UNKNOWN).drop("_found")
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Documents without an id all stay; rows that share an id are one document.
+    """
+    groups = ngram_join.near_duplicates(docs.select("doc_id", "text"))
+    kept = groups.where("doc_id = component_id").select("doc_id").union(docs.where("doc_id is null").select("doc_id")).distinct()
+    return docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+
+
+def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark item."""
+    marked = decontamination.mark(docs, read_table(spark, root, "benchmark"), into="_hits")
+    return marked.where(F.size("_hits.spans") == 0).drop("_hits")
+
+
+def masked_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Mask every secret; ``n_chars`` follows the new text."""
+    clean = docs.withColumn("_clean", credentials.without_secrets("text"))
+    new = {"text": F.col("_clean"), "n_chars": F.length("_clean").cast("long")}
+    return clean.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Add the token ids of every text."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return docs.withColumn("token_ids", bpe.encode("text", ranks))

@@ -29,7 +29,7 @@ from wardlake.llm.text import ALNUM, as_bytes, bounded_sample, slices
 BUCKETS = 1 << 18
 FACTORS = 4
 # Labelled documents that the model is fitted on, at most.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 # A term counts only if this many fitted documents hold it.
 MIN_DOCUMENTS = 5
 # Of those, the model keeps so many that tell the classes apart best, each beyond this chi-squared value.
@@ -100,10 +100,13 @@ def _margin_parts(flat, starts, weights, vectors):
 
 def _telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The buckets whose presence says most about the label, by the chi-squared statistic."""
-    flat, each = np.concatenate(rows), np.repeat(labels, [len(r) for r in rows])
-    n, held = len(rows), np.bincount(flat, minlength=BUCKETS)
+    held, own = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for row, label in zip(rows, labels, strict=True):  # a row's buckets are distinct
+        held[row] += 1
+        own[row] += label
+    n = len(rows)
     expected = held * labels.mean()
-    gap = np.bincount(flat, each, BUCKETS) - expected
+    gap = own - expected
     chi = gap**2 * n / np.maximum(expected * (1 - labels.mean()) * (n - held), 1e-9)
     chi[held < MIN_DOCUMENTS] = 0
     best = np.argsort(-chi, kind="stable")[:TERMS]
