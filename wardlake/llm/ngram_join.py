@@ -31,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -200,14 +201,13 @@ def _postings(rows: DataFrame, sketch: np.ndarray) -> DataFrame:
 def _sets(rows: DataFrame) -> DataFrame:
     """The shingles and the bitmap of the sets in ``rows`` (data, node)."""
 
-    @F.pandas_udf("name long, tokens binary, bits binary")
-    def build(column: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in column:
-            found = [shingles(data, hashes) for data in batch]
-            yield pd.DataFrame({"name": [set_name(t) for t in found], "tokens": [t.tobytes() for t in found], "bits": [bitmap(t).tobytes() for t in found]})
+        for batch in batches:
+            found = [(node, t) for node, data in zip(batch["node"], batch["data"], strict=True) if set_name(t := shingles(data, hashes)) == node]
+            yield pd.DataFrame({"node": [n for n, _ in found], "tokens": [t.tobytes() for _, t in found], "bits": [bitmap(t).tobytes() for _, t in found]})
 
-    return rows.select("node", build("data").alias("set")).where("node = set.name").select("node", "set.tokens", "set.bits").dropDuplicates(["node"])
+    return rows.select("node", "data").mapInPandas(build, "node long, tokens binary, bits binary")
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -264,17 +264,19 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     sketch = sketches.treeAggregate(np.zeros(SKETCH, np.int64), lambda a, b: a + b, lambda a, b: a + b)
     profiles = profiles.where("sketch is null").drop("sketch")
 
+    # One shuffle by shingle serves all three steps: keep those of several sets, drop repeats, describe who shares them.
     token = Window.partitionBy("token")
     shared = _postings(rows, sketch).withColumn("low", F.min("node").over(token)).withColumn("high", F.max("node").over(token))
-    shared = stored(shared.where("low <> high").select("token", "node", "size").distinct())
+    shared = shared.where("low <> high").drop("high").distinct()
+    shared = shared.withColumn("sets", F.count("*").over(token)).withColumn("who", F.expr("bit_xor(xxhash64(node))").over(token))
     # Shingles that the same sets share bring nothing new: one of them stays.
-    groups = shared.groupBy("token").agg(F.count("*").alias("sets"), F.expr("bit_xor(xxhash64(node))").alias("who"), F.min("node").alias("low"))
-    groups = groups.groupBy("sets", "who", "low").agg(F.min("token").alias("token")).select("token", "sets")
-    shared = stored(shared.join(groups, "token"))
+    alike = Window.partitionBy("sets", "who", "low")
+    shared = stored(shared.withColumn("chosen", F.min("token").over(alike)).where("token = chosen").select("token", "node", "size", "sets"))
 
     heads = profiles.groupBy("node").agg(F.min("key").alias("key"))
     wanted = stored(heads.join(shared.select("node").distinct(), "node"))
-    sets = stored(_sets(rows.join(wanted, "key")))
+    # Kept where joins by node find it; a lost part is built again from the stored tables.
+    sets = _sets(rows.join(wanted, "key")).repartition("node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
 
     links = None
     names = None
@@ -296,6 +298,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         new = stored(_links(pairs, sets))
         links = new if links is None else links.union(new)
         names = connected(links)
+    sets.unpersist()
     named = heads.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("key").alias("component_id"))
     component = named.join(least, "component").select("node", "component_id")
