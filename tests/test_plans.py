@@ -11,11 +11,12 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_tier_lookup_broadcasts_the_bands(spark):
+def test_tier_lookup_joins_on_equal_keys(spark):
     scores = spark.range(1000).select(F.col("id").cast("double").alias("s"))
     # tier thresholds made up for the test
     tiers = spark.createDataFrame([(0.0, "low", 0.0), (50.0, "high", 0.01)], "min_score double, tier_label string, adjustment_rate double")
-    assert "BroadcastNestedLoopJoin" in plan_of(attach_tier(scores, "s", tiers))
+    plan = plan_of(attach_tier(scores, "s", tiers))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_page_is_a_top_k(spark):

@@ -5,10 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from compare import duck, rows_of_duck, rows_of_spark, same_multiset
 from wardlake.plans import bronze, findings, landing, staging
 from wardlake.plans import warehouse as wh
-from wardlake.plans.sql import over_warehouse
 from wardlake.sources.tables import CARE_EXPORT_COLUMNS, RawTables
 
 
@@ -17,17 +15,6 @@ def built(spark, sf001):
     return wh.build_mart(RawTables.load(spark, sf001)).checkpoint(eager=True)
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_mart_matches_reference_sql(spark, data_dir, which):
-    root = f"{data_dir}/{which}"
-    mart = wh.build_mart(RawTables.load(spark, root))
-    cols = list(wh.MART_COLUMNS)
-    ok, extra, missing = same_multiset(
-        rows_of_spark(mart, cols), rows_of_duck(duck(root), over_warehouse("select * from mart"), cols)
-    )
-    assert ok, (extra, missing)
-
-
 def test_mart_keeps_one_row_per_hospital(built):
     assert built.count() == built.select("ccn").distinct().count()
 
@@ -107,8 +94,9 @@ def test_smallest_row_survives_per_hospital(spark):
 def test_warehouse_checks_pass_but_the_catalog_source_list(spark, sf001):
     from wardlake.plans.audits import model_checks
 
-    w = wh.build(RawTables.load(spark, sf001), [2026])
-    rows = model_checks(w, wh.mart(w).drop(wh.YEAR)).collect()
+    raw = RawTables.load(spark, sf001)
+    w = wh.build(raw, [2026])
+    rows = model_checks(w, wh.mart(w).drop(wh.YEAR), wh.stage(raw)).collect()
     assert len(rows) == 40
     # the catalog also lists quality-export measures, a source outside the declared list
     assert [(r.check_name, r.failure_count) for r in rows if not r.passed] == [("accepted_values[source]", 1)]

@@ -15,10 +15,3 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be small.
-
-    Otherwise it is returned unmarked and Spark plans a shuffle join (AQE may
-    still broadcast it from runtime statistics).
-    """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df

@@ -83,20 +83,27 @@ def value_positions(
     return out if groups else out.drop(_GROUP)
 
 
-def percent_rank_nulls_last(df: DataFrame, value: str, groups: Sequence[str], out: str) -> DataFrame:
+def percent_rank_nulls_last(
+    df: DataFrame, value: str, groups: Sequence[str], out: str, source: DataFrame | None = None
+) -> DataFrame:
     """Add ``(r - 1) / (n - 1)`` of ``value`` within ``groups``, nulls ranked last.
 
     ``r`` is 1 plus the group's rows with a smaller value; null values count as
     larger than every value and tie with each other; ``n`` counts all rows of
     the group (nulls included); the rank is 0 when ``n = 1``.  Null group values
-    form one group.
+    form one group.  ``source`` may name a stored table with the same rows, so
+    that a second rank isn't counted on top of the first one's plan.
     """
     groups = list(groups)
-    pos = value_positions(df, value, groups).select(*groups, value, "n_below")
-    sizes = df.groupBy(*groups).agg(
+    source = df if source is None else source
+    pos = value_positions(source, value, groups).select(*groups, value, "n_below")
+    sizes = source.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n_all"), F.count(F.col(value)).alias("_n_nonnull")
     )
-    with_pos = _join_on(df, pos, [*groups, value], "left")
+    # Rows without a value need no position; joined, they would all meet on one key.
+    with_pos = _join_on(df.where(F.col(value).isNotNull()), pos, [*groups, value], "left").unionByName(
+        df.where(F.col(value).isNull()).withColumn("n_below", F.lit(None).cast("bigint"))
+    )
     with_sizes = _join_on(with_pos, sizes, groups, "left")
     below = F.when(F.col(value).isNull(), F.col("_n_nonnull")).otherwise(F.col("n_below"))
     rank = F.when(F.col("_n_all") <= 1, F.lit(0.0)).otherwise(

@@ -4,25 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.lookup import row_count_at_most
-
-# Tier tables are fixed lookups of a handful of rows; beyond this size the
-# broadcast band join would be the wrong plan.
-MAX_TIERS = 10_000
-
-
-def tier_bands(tiers: DataFrame, threshold: str = "min_score", checked: bool = False) -> DataFrame:
-    """Each tier as a half-open band ``[threshold, next threshold)``; the top band is open.
-
-    ``checked`` says the caller has already bounded the tier table's size.
-    """
-    if not checked and not row_count_at_most(tiers, MAX_TIERS):
-        raise ValueError(f"tier table holds more than {MAX_TIERS} rows; expected a small lookup")
-    order = Window.orderBy(F.col(threshold).asc())
-    return tiers.withColumn("_band_upper", F.lead(threshold).over(order))
+RANGES = 64
 
 
 def attach_tier(
@@ -31,17 +16,30 @@ def attach_tier(
     tiers: DataFrame,
     take: Sequence[str] = ("tier_label", "adjustment_rate"),
     threshold: str = "min_score",
-    checked: bool = False,
 ) -> DataFrame:
     """Add the ``take`` columns of the tier with the greatest threshold not above ``score``.
 
-    Null when the score is null or below every threshold.  The bands are built
-    once from the (size-checked) tier table and broadcast, so each row is
-    matched against a few bands locally with no shuffle of ``df``.
+    Null when the score is null or below every threshold.  The thresholds are
+    cut into ranges that each begin at a threshold, so the band of a tier, up to
+    the next threshold, lies in one range.  Scores and bands join on the range,
+    however many tiers there are.
     """
-    bands = tier_bands(tiers, threshold, checked).select(
-        F.col(threshold).alias("_band_lower"), "_band_upper", *take
+    fractions = [i / RANGES for i in range(RANGES)]
+    found = tiers.agg(F.percentile_approx(F.col(threshold).cast("double"), fractions)).first()[0]
+    cuts = F.array(*[F.lit(c) for c in sorted(set(found or []))]).cast("array<double>")
+
+    def range_of(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.size(F.filter(cuts, lambda c: c <= value)))
+
+    bands = tiers.where(F.col(threshold).isNotNull()).withColumn("_range", range_of(F.col(threshold)))
+    following = F.lead(threshold).over(Window.partitionBy("_range").orderBy(threshold))
+    bands = bands.select(
+        "_range",
+        F.col(threshold).alias("_lower"),
+        F.coalesce(following, F.get(cuts, F.col("_range"))).alias("_upper"),
+        *take,
     )
     s = F.col(score)
-    cond = (s >= F.col("_band_lower")) & (F.col("_band_upper").isNull() | (s < F.col("_band_upper")))
-    return df.join(F.broadcast(bands), cond, "left").drop("_band_lower", "_band_upper")
+    scored = df.withColumn("_score_range", range_of(s))
+    cond = (F.col("_score_range") == F.col("_range")) & (s >= F.col("_lower")) & (F.col("_upper").isNull() | (s < F.col("_upper")))
+    return scored.join(bands, cond, "left").drop("_score_range", "_range", "_lower", "_upper")

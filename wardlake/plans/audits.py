@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wardlake.operators import quality as q
 from wardlake.plans import models
@@ -23,16 +22,6 @@ from wardlake.sources.tables import CARE_EXPORT, CARE_EXPORT_COLUMNS, PERFORMANC
 MEASURE_SOURCES = ("hvbp", "ed_throughput")
 MEASURE_DIRECTIONS = ("higher_is_better", "lower_is_better", "not_applicable")
 
-CHECK_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("passed", T.BooleanType()),
-        T.StructField("failure_count", T.LongType()),
-    ]
-)
-
-
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -206,9 +195,23 @@ def attribute_conflicts(s: wh.Staged, fy: int) -> DataFrame:
     )
 
 
-def model_checks(w: wh.Warehouse, mart: DataFrame) -> DataFrame:
-    """The forty declared model checks: not-null, unique, relationships, accepted values, expressions."""
-    s = w.staged
+def _unique_check(df: DataFrame, rule: q.Unique, model: str) -> DataFrame:
+    """How many keys occur more than once; a null in a single-column key is no key."""
+    rows = df.where(F.col(rule.columns[0]).isNotNull()) if len(rule.columns) == 1 else df
+    return q.duplicate_groups(rows, rule.columns).select(
+        F.lit(model).alias("model"),
+        F.lit(rule.name).alias("check_name"),
+        (F.col("duplicate_groups") == 0).alias("passed"),
+        F.col("duplicate_groups").cast("bigint").alias("failure_count"),
+    )
+
+
+def model_checks(w: wh.Warehouse, mart: DataFrame, staged: wh.Staged) -> DataFrame:
+    """The forty declared model checks: not-null, unique, relationships, accepted values, expressions.
+
+    ``staged`` holds the staging views over all years, which are checked whole.
+    """
+    s = staged
     m = _models(w)
     fy_readings = s.readings
     ed_summary = w.ed_summary.drop(wh.YEAR)
@@ -216,7 +219,7 @@ def model_checks(w: wh.Warehouse, mart: DataFrame) -> DataFrame:
     per_model: list[tuple[str, DataFrame, list[q.Rule]]] = [
         (
             "stg_hvbp__scores",
-            s.scores.where(F.col("fiscal_year").isin(*w.years)),
+            s.scores,
             [
                 q.Unique.on("ccn", "fiscal_year"),
                 q.NotNull.on("ccn"),
@@ -291,9 +294,12 @@ def model_checks(w: wh.Warehouse, mart: DataFrame) -> DataFrame:
         ),
         ("mart_ed_performance_vs_hvbp", mart, [q.NotNull.on("hospital_key"), q.Unique.on("hospital_key")]),
     ]
-    parts = [
-        q.evaluate(df, rules, model).withColumnRenamed("table_name", "model") for model, df, rules in per_model
-    ]
+    parts = []
+    for model, df, rules in per_model:
+        df = df.checkpoint(eager=True)  # each model is computed once for all its checks
+        parts += [_unique_check(df, r, model) for r in rules if isinstance(r, q.Unique)]
+        others = [r for r in rules if not isinstance(r, q.Unique)]
+        parts.append(q.evaluate(df, others, model).withColumnRenamed("table_name", "model"))
     rel = relationship_counts(w).select(
         F.when(F.col("child") == "fact_domain_score", F.lit("fact_hvbp_domain_score"))
         .when(F.col("child") == "fact_performance", F.lit("fact_hvbp_performance"))
@@ -358,4 +364,4 @@ def warehouse_checks(spark: SparkSession, root: str, fy: int = models.FY) -> Dat
     """The forty declared warehouse model checks as one report (model, check, passed, failures)."""
     raw = RawTables.load(spark, root)
     w = wh.build(raw, [fy])
-    return model_checks(w, wh.mart(w).drop(wh.YEAR))
+    return model_checks(w, wh.mart(w, ranks=False).drop(wh.YEAR), wh.stage(raw))

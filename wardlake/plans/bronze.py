@@ -90,17 +90,6 @@ def clean(df: DataFrame, contract: TableContract) -> DataFrame:
     return renamed.select(*cols)
 
 
-def ingest(df: DataFrame, contract: TableContract, halt: bool = True) -> tuple[DataFrame, list]:
-    """Clean ``df`` and run the contract's gate; returns (table, failures).
-
-    With ``halt`` a failure raises ``QualityGateError`` before anything is
-    written; otherwise failures are logged and returned with the table.
-    """
-    table = clean(df, contract)
-    failures = q.gate(table, contract.rules(), contract.table_name, halt)
-    return table, failures
-
-
 PERFORMANCE_SCORES = TableContract(
     table_name="performance_scores",
     column_map={

@@ -297,3 +297,34 @@ def footnote_code_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_hospitals_per_condition(spark: SparkSession, root: str) -> DataFrame:
     """Exact rows and approximately distinct hospitals per condition."""
     return hospitals_per_condition(read_table(spark, root, CARE_EXPORT))
+
+
+def measure_trend(history: DataFrame, scores: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each reading beside the last earlier one that has a value, and the score's change over the same years."""
+    before = Window.partitionBy("ccn", "measure_id").orderBy("fiscal_year").rowsBetween(Window.unboundedPreceding, -1)
+    valued = F.when(F.col("reported_value").isNotNull(), F.struct(F.col("fiscal_year").alias("year"), F.col("reported_value").alias("value")))
+    rows = history.select("ccn", "measure_id", "fiscal_year", "reported_value", F.last(valued, ignorenulls=True).over(before).alias("prev"))
+    totals = scores.groupBy("ccn", "fiscal_year").agg(F.max(TPS).alias("score"))
+    now = totals.withColumnRenamed("score", "score_now")
+    then = totals.select("ccn", F.col("fiscal_year").alias("prev_fiscal_year"), F.col("score").alias("score_then"))
+    directions = catalog.select("measure_id", "direction")
+    rows = rows.withColumn("prev_fiscal_year", F.col("prev.year")).join(now, ["ccn", "fiscal_year"], "left").join(then, ["ccn", "prev_fiscal_year"], "left")
+    change, score_change = F.col("reported_value") - F.col("prev.value"), F.col("score_now") - F.col("score_then")
+    better = F.when(F.col("direction") == "higher_is_better", F.signum(change)).when(F.col("direction") == "lower_is_better", -F.signum(change))
+    return rows.join(directions, "measure_id", "left").select(
+        "ccn",
+        "measure_id",
+        "fiscal_year",
+        "reported_value",
+        "prev_fiscal_year",
+        F.col("prev.value").alias("prev_value"),
+        change.alias("change"),
+        score_change.alias("score_change"),
+        (better * F.signum(score_change) > 0).alias("moved_with_score"),
+    )
+
+
+def measure_trend_by_hospital(spark: SparkSession, root: str) -> DataFrame:
+    """Change of every ED measure per hospital since its last reported value, beside the change of its score."""
+    raw = RawTables.load(spark, root)
+    return measure_trend(measure_history(raw), wh.stage(raw).scores, raw.measure_catalog)

@@ -64,9 +64,7 @@ def measure_detail(w: wh.Warehouse, ccn: str | None = None) -> DataFrame:
     stacked = readings.unionByName(domains)
     if ccn is not None:
         stacked = stacked.where(F.col("ccn") == F.lit(ccn))
-    measures = F.broadcast(
-        wh.dim_measure(w.staged.measure_catalog).select("measure_id", "measure_name", "domain", "direction", "unit")
-    )
+    measures = wh.dim_measure(w.staged.measure_catalog).select("measure_id", "measure_name", "domain", "direction", "unit")
     return stacked.join(measures, "measure_id").select("ccn", *MEASURE_FIELDS)
 
 

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import parse_us_date
 from wardlake.functions.keys import surrogate_key
-from wardlake.operators.lookup import row_count_at_most
 from wardlake.operators.ranks import percent_rank_nulls_last
 from wardlake.operators.reshape import pivot_max, unpivot_columns
 from wardlake.operators.tiers import attach_tier
@@ -117,9 +116,7 @@ def dim_fiscal_period(reporting_periods: DataFrame) -> DataFrame:
 
 
 def calendar_years(reporting_periods: DataFrame) -> list[int]:
-    """Distinct fiscal years of the reporting calendar (a fixed lookup)."""
-    if not row_count_at_most(reporting_periods, MAX_LOOKUP_ROWS):
-        raise ValueError("reporting_periods is larger than a lookup table should be")
+    """Distinct fiscal years of the reporting calendar."""
     return sorted(r[0] for r in reporting_periods.select("fiscal_year").distinct().collect())
 
 
@@ -341,9 +338,7 @@ def fact_domain_score(s: Staged, years: Sequence[int]) -> DataFrame:
 
 def fact_performance(s: Staged, years: Sequence[int], base: float = DEFAULT_BASE_REVENUE) -> DataFrame:
     """Total score per hospital and year with its synthetic tier and a labelled synthetic impact."""
-    tiered = attach_tier(
-        scores_for_years(s, years), TOTAL_SCORE, s.payment_tiers, ("tier_label", "adjustment_rate"), checked=True
-    )
+    tiered = attach_tier(scores_for_years(s, years), TOTAL_SCORE, s.payment_tiers)
     return tiered.select(
         surrogate_key("ccn").alias("hospital_key"),
         "fiscal_year",
@@ -429,6 +424,7 @@ def mart(w: Warehouse, ranks: bool = True) -> DataFrame:
         "ed_boarding_time_minutes",
         [YEAR, "ed_volume_category"],
         "boarding_time_percentile_in_volume_peer_group",
+        source=joined,
     )
     return ranked.select(*MART_COLUMNS, YEAR)
 
