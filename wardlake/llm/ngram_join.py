@@ -15,7 +15,8 @@ three quarters.  The join loses no link and never lists all pairs:
    bitmaps and their range of sizes, which bound the overlap of any two sets
    below a pair of nodes.  Traversal of the tree against itself drops pairs of
    nodes that can't hold a link, or whose sets are all joined already.
-5. The pairs that remain are compared exactly.
+5. Pairs from both steps whose own bitmaps allow a link are compared exactly.
+   Only their texts are fetched again.
 
 Shingles and sets are known by 64-bit hashes.
 
@@ -45,7 +46,9 @@ SHARE, WHOLE = 75, 100
 # Counters of the sketch that orders shingles from rare to common.
 SKETCH = 1 << 18
 # Bits of a set's bitmap.
-BITS = 2048
+BITS = 4096
+# Bits of the filter that picks the texts to fetch.  It lets a few others through, more in larger tables.
+FILTER_BITS = 1 << 25
 # Sets that one task searches by a tree; larger groups are searched in pairs of parts.
 PART = 2_000
 STAR_TURNS = 3
@@ -102,6 +105,12 @@ def bitmap(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
+def may_link(a: np.ndarray, b: np.ndarray, m: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Whether sets of m and n shingles with these bitmaps can overlap enough."""
+    spare = np.minimum(m - np.bitwise_count(a).sum(axis=1), n - np.bitwise_count(b).sum(axis=1))
+    return np.minimum(np.bitwise_count(a & b).sum(axis=1) + spare, np.minimum(m, n)) >= least_overlap(m, n)
+
+
 def tree_pairs(bits: np.ndarray, size: np.ndarray, part: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows that may be linked and aren't joined yet, from a tree traversed against itself.
 
@@ -166,14 +175,16 @@ def _profiles(rows: DataFrame, kind: str) -> DataFrame:
             found = []
             for data in batch["data"]:
                 tokens = shingles(data, hashes)
-                found.append((len(tokens), name := set_name(tokens)))
+                name, bits = set_name(tokens), None
                 if name not in seen:
                     seen.add(name)
                     np.add.at(sketch, tokens % np.uint64(SKETCH), 1)
-            yield pd.DataFrame({"key": batch["key"], "size": [f[0] for f in found], "node": [f[1] for f in found], "sketch": None})
-        yield pd.DataFrame({"key": [None], "size": 0, "node": -1, "sketch": [sketch.tobytes()]})
+                    bits = bitmap(tokens).tobytes()
+                found.append((len(tokens), name, bits))
+            yield pd.DataFrame({"key": batch["key"], "size": [f[0] for f in found], "node": [f[1] for f in found], "bits": [f[2] for f in found], "sketch": None})
+        yield pd.DataFrame({"key": [None], "size": 0, "node": -1, "bits": None, "sketch": [sketch.tobytes()]})
 
-    return rows.mapInPandas(profile, f"key {kind}, size long, node long, sketch binary")
+    return rows.mapInPandas(profile, f"key {kind}, size long, node long, bits binary, sketch binary")
 
 
 def _postings(rows: DataFrame, sketch: np.ndarray) -> DataFrame:
@@ -198,16 +209,49 @@ def _postings(rows: DataFrame, sketch: np.ndarray) -> DataFrame:
     return rows.mapInPandas(first, "token long, node long, size long")
 
 
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key may be among the wanted ones, by a filter of fixed size."""
+    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS)).alias("place")
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = np.zeros(FILTER_BITS, bool)
+        for batch in batches:
+            marks[batch["place"].to_numpy()] = True
+        yield pd.DataFrame({"marks": [np.packbits(marks, bitorder="little").tobytes()]})
+
+    parts = wanted.select(place).coalesce(8).mapInPandas(mark, "marks binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
+    marks = parts.treeAggregate(np.zeros(FILTER_BITS // 8, np.uint8), lambda x, y: x | y, lambda x, y: x | y)
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((marks[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return rows.where(marked(place))
+
+
 def _sets(rows: DataFrame) -> DataFrame:
-    """The shingles and the bitmap of the sets in ``rows`` (data, node)."""
+    """The shingles of the sets in ``rows`` (data, node)."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             found = [(node, t) for node, data in zip(batch["node"], batch["data"], strict=True) if set_name(t := shingles(data, hashes)) == node]
-            yield pd.DataFrame({"node": [n for n, _ in found], "tokens": [t.tobytes() for _, t in found], "bits": [bitmap(t).tobytes() for _, t in found]})
+            yield pd.DataFrame({"node": [n for n, _ in found], "tokens": [t.tobytes() for _, t in found]})
+
+    return rows.select("node", "data").mapInPandas(build, "node long, tokens binary")
+
 
-    return rows.select("node", "data").mapInPandas(build, "node long, tokens binary, bits binary")
+def _possible(pairs: DataFrame, heads: DataFrame) -> DataFrame:
+    """The pairs (a, b) that their bitmaps allow."""
+
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series, m: pd.Series, n: pd.Series) -> pd.Series:
+        one, two = (np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (a, b))
+        return pd.Series(may_link(one, two, m.to_numpy(), n.to_numpy()))
+
+    one, two = (heads.select(F.col("node").alias(x), F.col("bits").alias(f"{x}_bits"), F.col("size").alias(f"{x}_size")) for x in "ab")
+    return pairs.join(one, "a").join(two, "b").where(possible("a_bits", "b_bits", "a_size", "b_size")).select("a", "b")
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -217,8 +261,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def enough(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    one = sets.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens"))
-    two = sets.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens"))
+    one, two = (sets.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
     return pairs.join(one, "a").join(two, "b").where(enough("a_tokens", "b_tokens")).select("a", "b")
 
 
@@ -274,9 +317,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     shared = stored(shared.withColumn("chosen", F.min("token").over(alike)).where("token = chosen").select("token", "node", "size", "sets"))
 
     heads = profiles.groupBy("node").agg(F.min("key").alias("key"))
-    wanted = stored(heads.join(shared.select("node").distinct(), "node"))
-    # Kept where joins by node find it; a lost part is built again from the stored tables.
-    sets = _sets(rows.join(wanted, "key")).repartition("node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
+    described = profiles.where("bits is not null").groupBy("node").agg(F.max("bits").alias("bits"), F.max("size").alias("size"))
+    described = stored(described.join(shared.select("node").distinct(), "node"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = stored(_possible(pairs, described))
+        wanted = stored(heads.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node"))
+        # Kept where joins by node find it; a lost part is built again from the stored tables.
+        sets = _sets(_only(rows, wanted).join(wanted, "key")).repartition("node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
+        found = stored(_links(pairs, sets))
+        sets.unpersist()
+        return found
 
     links = None
     names = None
@@ -286,7 +337,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         else:
             rest = shared.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
         if turn == STAR_TURNS:
-            cells = stored(_cells(rest).join(sets.select("node", "bits"), "node"))
+            cells = stored(_cells(rest).join(described.select("node", "bits"), "node"))
             bundle = F.pmod(F.xxhash64("token", "level", "row", "column"), F.lit(cells.count() // 20_000 + 1))
             pairs = cells.groupBy(bundle.alias("bundle")).applyInPandas(_search, "a long, b long").distinct()
         else:
@@ -295,10 +346,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                 (F.col("component") != F.col("hub.component")) & (WHOLE * F.least("size", "hub.size") >= SHARE * F.greatest("size", "hub.size"))
             )
             pairs = near.groupBy(F.col("node").alias("b")).agg(F.max_by("hub.node", F.struct("sets", "token")).alias("a"))
-        new = stored(_links(pairs, sets))
+        new = compared(pairs)
         links = new if links is None else links.union(new)
         names = connected(links)
-    sets.unpersist()
     named = heads.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("key").alias("component_id"))
     component = named.join(least, "component").select("node", "component_id")
