@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.components import connected
-from wardlake.llm.text import as_bytes, slices
+from wardlake.llm.text import as_bytes, few_rows, slices
 from wardlake.session import run_folder
 
 WORDS = 5
@@ -171,7 +171,7 @@ def _profiles(rows: DataFrame, kind: str) -> DataFrame:
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, seen, sketch = WordHashes(), set(), np.zeros(SKETCH, np.int64)
-        for batch in batches:
+        for batch in few_rows(batches):
             found = []
             for data in batch["data"]:
                 tokens = shingles(data, hashes)
@@ -193,7 +193,7 @@ def _postings(rows: DataFrame, sketch: np.ndarray) -> DataFrame:
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, seen = WordHashes(), set()
-        for batch in batches:
+        for batch in few_rows(batches):
             parts = []
             for data in batch["data"]:
                 tokens = shingles(data, hashes)
@@ -235,7 +235,7 @@ def _sets(rows: DataFrame) -> DataFrame:
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [(node, t) for node, data in zip(batch["node"], batch["data"], strict=True) if set_name(t := shingles(data, hashes)) == node]
             yield pd.DataFrame({"node": [n for n, _ in found], "tokens": [t.tobytes() for _, t in found]})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,13 @@ def slices(data: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
     yield data[start:]
 
 
+def few_rows(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in small batches, so that what is made of one takes little memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch[start : start + rows]
+
+
 def as_bytes(text: Column | str) -> Column:
     """The UTF-8 bytes of a text column; null reads as empty."""
     column = F.col(text) if isinstance(text, str) else text
