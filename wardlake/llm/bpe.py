@@ -33,6 +33,8 @@ BREAK = regex.compile(r"(?<=\S) (?=\p{L})")
 LEAF = 64
 # Characters that are split at once.
 PIECE = 1 << 20
+# Texts whose ids are handed over together.
+ROWS = 500
 # Stands for a pair that isn't in the vocabulary.
 NONE = 1 << 30
 
@@ -74,7 +76,7 @@ class BytePairs(dict):
         return [np.frombuffer(b"".join(parts), np.int32) for parts in done]
 
     def _finish(self, waiting: list[tuple[int, list[str]]], done: list[list[bytes]]) -> None:
-        if len(self) > 600_000:
+        if len(self) > 200_000:
             self.clear()
         new = set(chain.from_iterable(matches for _, matches in waiting)).difference(self)
         short = []
@@ -202,7 +204,8 @@ def encode(text: Column | str, ranks: dict[bytes, int], pattern: str = PATTERN)
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coder = BytePairs(ranks, pattern)
         for batch in texts:
-            yield pd.Series(coder.encode(batch.tolist()))
+            for start in range(0, len(batch), ROWS):  # ids leave the task in small batches
+                yield pd.Series(coder.encode(batch[start : start + ROWS].tolist()))
 
     return ids(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
@@ -213,6 +216,7 @@ def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
     def data(lists: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = {rank: token for token, rank in ranks.items()}.__getitem__
         for batch in lists:
-            yield batch.map(lambda x: b"" if x is None else b"".join(map(tokens, x.tolist())))
+            for start in range(0, len(batch), ROWS):
+                yield batch[start : start + ROWS].map(lambda x: b"" if x is None else b"".join(map(tokens, x.tolist())))
 
     return data(ids)
