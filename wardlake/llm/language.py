@@ -63,8 +63,7 @@ def letter_counts(data: bytes) -> np.ndarray:
 
 
 def separate(x: np.ndarray, side: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
-    """Weights and bias of a linear support vector machine with squared hinge loss; ``side`` holds -1 and 1."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    """Weights of a linear support vector machine with squared hinge loss; ``side`` holds -1 and 1, the last column of ``x`` ones."""
     share = np.where(side > 0, 0.5 / max((side > 0).sum(), 1), 0.5 / max((side < 0).sum(), 1)).astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
     rate = 1 / (2 * 2 + penalty)
@@ -89,7 +88,9 @@ class Vote:
         found = []
         for a, b in combinations(classes, 2):
             rows = (y == a) | (y == b)
-            found.append(separate(x[rows], np.where(y[rows] == a, 1, -1).astype(np.float32)))
+            own = np.ones((rows.sum(), SIZE + 1), np.float32)
+            own[:, :-1] = x[rows]
+            found.append(separate(own, np.where(y[rows] == a, 1, -1).astype(np.float32)))
         return cls(classes, np.array(found, np.float32).reshape(-1, SIZE + 1))
 
     def choose(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +148,10 @@ def train(documents: DataFrame, lang: str = "lang", key: str = "doc_id", text: s
 
     rows = documents.select(key, as_bytes(text).alias("data")).join(F.broadcast(chosen), key).select(key, "language", counts_of("data").alias("counts")).toPandas()
     rows = rows.sort_values([key, "language"], kind="stable")
-    x = np.frombuffer(b"".join(rows["counts"]), np.float16).reshape(-1, SIZE).astype(np.float32)
-    return LanguageModel.fit(x, rows["language"].to_numpy(object))
+    languages = rows["language"].to_numpy(object)
+    # Half floats until a machine is fitted: the driver holds one copy of the sample and the rows of one pair.
+    x = np.frombuffer(b"".join(rows.pop("counts")), np.float16).reshape(-1, SIZE)
+    return LanguageModel.fit(x, languages)
 
 
 def language(text: Column | str, model: LanguageModel) -> Column:
