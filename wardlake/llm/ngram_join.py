@@ -329,7 +329,6 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         sets.unpersist()
         return found
 
-    links = None
     names = None
     for turn in range(STAR_TURNS + 1):
         if names is None:
@@ -346,9 +345,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                 (F.col("component") != F.col("hub.component")) & (WHOLE * F.least("size", "hub.size") >= SHARE * F.greatest("size", "hub.size"))
             )
             pairs = near.groupBy(F.col("node").alias("b")).agg(F.max_by("hub.node", F.struct("sets", "token")).alias("a"))
-        new = compared(pairs)
-        links = new if links is None else links.union(new)
-        names = connected(links)
+        names = connected(compared(pairs), names)
     named = heads.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("key").alias("component_id"))
     component = named.join(least, "component").select("node", "component_id")
