@@ -28,7 +28,7 @@ CUT_ACCURACY = 10_000
 _GROUP = "_grp"
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal (null-safe) columns, keeping the left copy of each."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = F.lit(True)
@@ -55,7 +55,7 @@ def value_positions(
     cuts = counts.groupBy(*g).agg(
         F.percentile_approx(F.col(value), fractions, CUT_ACCURACY).alias("_cuts"),
     )
-    bucketed = _join_on(counts, cuts, g).withColumn(
+    bucketed = join_on(counts, cuts, g).withColumn(
         "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value)))
     ).drop("_cuts")
 
@@ -73,7 +73,7 @@ def value_positions(
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"),
         F.sum("_bucket_rows").over(whole).alias("n_group"),
     )
-    out = _join_on(local, offsets, [*g, "_bucket"]).select(
+    out = join_on(local, offsets, [*g, "_bucket"]).select(
         *g,
         value,
         "n_eq",
@@ -101,10 +101,10 @@ def percent_rank_nulls_last(
         F.count(F.lit(1)).alias("_n_all"), F.count(F.col(value)).alias("_n_nonnull")
     )
     # Rows without a value need no position; joined, they would all meet on one key.
-    with_pos = _join_on(df.where(F.col(value).isNotNull()), pos, [*groups, value], "left").unionByName(
+    with_pos = join_on(df.where(F.col(value).isNotNull()), pos, [*groups, value], "left").unionByName(
         df.where(F.col(value).isNull()).withColumn("n_below", F.lit(None).cast("bigint"))
     )
-    with_sizes = _join_on(with_pos, sizes, groups, "left")
+    with_sizes = join_on(with_pos, sizes, groups, "left")
     below = F.when(F.col(value).isNull(), F.col("_n_nonnull")).otherwise(F.col("n_below"))
     rank = F.when(F.col("_n_all") <= 1, F.lit(0.0)).otherwise(
         below.cast("double") / (F.col("_n_all") - 1).cast("double")
@@ -112,10 +112,10 @@ def percent_rank_nulls_last(
     return with_sizes.withColumn(out, rank).drop("n_below", "_n_all", "_n_nonnull")
 
 
-def average_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Distinct non-null values of ``value`` with their average (tie) rank, 1-based."""
-    pos = value_positions(df, value)
-    return pos.select(value, (F.col("n_below") + (F.col("n_eq") + 1) / 2.0).alias(out))
+def average_ranks(df: DataFrame, value: str, out: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-null values of ``value`` in each group with their average (tie) rank, 1-based."""
+    pos = value_positions(df, value, groups)
+    return pos.select(*groups, value, (F.col("n_below") + (F.col("n_eq") + 1) / 2.0).alias(out))
 
 
 def exact_quantiles(

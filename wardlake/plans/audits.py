@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators import quality as q
@@ -365,3 +365,30 @@ def warehouse_checks(spark: SparkSession, root: str, fy: int = models.FY) -> Dat
     raw = RawTables.load(spark, root)
     w = wh.build(raw, [fy])
     return model_checks(w, wh.mart(w, ranks=False).drop(wh.YEAR), wh.stage(raw))
+
+
+def probable_matches(scores: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Scored ids without an ED hospital, each with the ED hospitals of the same name, state and ZIP code.
+
+    Case and the width of white space don't matter.  An id without a match has one row with null candidates.
+    """
+
+    def plain(c: str) -> Column:
+        return F.lower(F.regexp_replace(c, r"[\s\x0B\x{A0}]+", " "))
+
+    def place() -> list[Column]:
+        return [plain("hospital_name").alias("_name"), plain("state").alias("_state"), F.lpad("zip_code", 5, "0").alias("_zip")]
+
+    known = hospitals.select("ccn").distinct()
+    unmatched = scores.where(F.col("ccn").isNotNull()).join(known, "ccn", "left_anti")
+    years = unmatched.groupBy("ccn").agg(F.count_distinct("fiscal_year").alias("n_years"))
+    candidates = hospitals.select(F.col("ccn").alias("candidate_ccn"), F.col("hospital_name").alias("candidate_name"), *place())
+    links = unmatched.select("ccn", *place()).distinct().join(candidates, ["_name", "_state", "_zip"])
+    links = links.select("ccn", "candidate_ccn", "candidate_name").distinct()
+    return years.join(links, "ccn", "left").select("ccn", "n_years", "candidate_ccn", "candidate_name")
+
+
+def unmatched_hospital_links(spark: SparkSession, root: str) -> DataFrame:
+    """Find the hospital that a scored id unknown to the ED export probably belongs to."""
+    staged = wh.stage(RawTables.load(spark, root))
+    return probable_matches(staged.scores, staged.hospitals)

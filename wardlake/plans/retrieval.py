@@ -54,8 +54,12 @@ MIN_PEERS, MAX_PEERS, DEFAULT_PEERS = 1, 50, 10
 
 def measure_detail(w: wh.Warehouse, ccn: str | None = None) -> DataFrame:
     """ED readings and domain scores per hospital, stacked, with their measure descriptions."""
-    readings = w.fact_ed_measure.select("ccn", "measure_id", "reported_value", "score_raw")
-    domains = w.fact_domain_score.select(
+    return _described(w.fact_ed_measure, w.fact_domain_score, wh.dim_measure(w.staged.measure_catalog), ccn)
+
+
+def _described(readings: DataFrame, domains: DataFrame, measures: DataFrame, ccn: str | None = None) -> DataFrame:
+    readings = readings.select("ccn", "measure_id", "reported_value", "score_raw")
+    domains = domains.select(
         "ccn",
         "measure_id",
         F.col("domain_score").alias("reported_value"),
@@ -64,10 +68,18 @@ def measure_detail(w: wh.Warehouse, ccn: str | None = None) -> DataFrame:
     stacked = readings.unionByName(domains)
     if ccn is not None:
         stacked = stacked.where(F.col("ccn") == F.lit(ccn))
-    measures = wh.dim_measure(w.staged.measure_catalog).select("measure_id", "measure_name", "domain", "direction", "unit")
+    measures = measures.select("measure_id", "measure_name", "domain", "direction", "unit")
     return stacked.join(measures, "measure_id").select("ccn", *MEASURE_FIELDS)
 
 
+def stored_measure_detail(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The same detail from the stored facts, whose keys lead back to hospital and measure ids."""
+    hospitals = tables["dim_hospital"].select("hospital_key", "ccn").distinct()
+    measures = tables["dim_measure"].select("measure_key", "measure_id").distinct()
+    readings, domains = (tables[f].join(hospitals, "hospital_key").join(measures, "measure_key") for f in ("fact_ed_measure", "fact_domain_score"))
+    return _described(readings, domains, tables["dim_measure"])
+
+
 def profiles(mart: DataFrame, detail: DataFrame) -> DataFrame:
     """Every mart hospital with its measures as a sorted array (empty, never null)."""
     entry = F.struct(
@@ -191,15 +203,19 @@ def hospital_measure_detail(spark: SparkSession, root: str, fy: int = models.FY,
     return measure_detail(w, ccn)
 
 
-def hospital_profiles(spark: SparkSession, root: str, fy: int = models.FY, ccn: str | None = None) -> DataFrame:
-    """Profile documents of every hospital (or the one with ``ccn``)."""
-    out = build_profiles(spark, root, fy)
+def hospital_profiles(
+    spark: SparkSession, root: str, fy: int = models.FY, ccn: str | None = None, stored: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Profile documents of every hospital (or the one with ``ccn``), from ``stored`` warehouse tables when given."""
+    out = profiles(stored[wh.MART], stored_measure_detail(stored)) if stored else build_profiles(spark, root, fy)
     return out if ccn is None else out.where(F.col("ccn") == F.lit(ccn))
 
 
-def peer_comparisons(spark: SparkSession, root: str, fy: int = models.FY, k: int = DEFAULT_PEERS) -> DataFrame:
+def peer_comparisons(
+    spark: SparkSession, root: str, fy: int = models.FY, k: int = DEFAULT_PEERS, stored: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Every hospital's boarding time, percentiles and k fastest state and volume peers."""
-    return peers(models.mart(spark, root, fy), k)
+    return peers(stored[wh.MART] if stored else models.mart(spark, root, fy), k)
 
 
 def hospital_list_page(
@@ -211,9 +227,11 @@ def hospital_list_page(
     descending: bool = False,
     limit: int = 50,
     position: Position | None = None,
+    stored: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One page of the filtered, sorted hospital list."""
-    return list_page(models.mart(spark, root, fy, ranks=False), filters, sort, descending, limit, position).select(
+    mart = stored[wh.MART] if stored else models.mart(spark, root, fy, ranks=False)
+    return list_page(mart, filters, sort, descending, limit, position).select(
         "page_pos", *LIST_COLUMNS, "has_more"
     )
 

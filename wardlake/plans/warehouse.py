@@ -368,8 +368,12 @@ class Warehouse:
 
 def build(raw: RawTables, years: Sequence[int], base: float = DEFAULT_BASE_REVENUE) -> Warehouse:
     """Stage the raw tables and define the dimensions and facts for ``years`` (lazily)."""
+    return build_staged(stage_for_years(checked_lookups(raw), years), years, base)
+
+
+def build_staged(s: Staged, years: Sequence[int], base: float = DEFAULT_BASE_REVENUE) -> Warehouse:
+    """Define the dimensions and facts for ``years`` over staged tables."""
     years = tuple(int(y) for y in years)
-    s = stage_for_years(checked_lookups(raw), years)
     readings_y = readings_in_windows(s, years)
     return Warehouse(
         staged=s,
@@ -383,6 +387,8 @@ def build(raw: RawTables, years: Sequence[int], base: float = DEFAULT_BASE_REVEN
     )
 
 
+# Name of the wide per-hospital table among stored tables.
+MART = "ed_vs_performance_mart"
 RANK_COLUMNS = ("boarding_time_percentile_in_state", "boarding_time_percentile_in_volume_peer_group")
 
 
