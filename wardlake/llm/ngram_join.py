@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.components import connected
-from wardlake.llm.text import as_bytes, few_rows, slices
+from wardlake.llm.text import as_bytes, few_rows, slices, small_batches
 from wardlake.session import run_folder
 
 WORDS = 5
@@ -294,6 +294,11 @@ def _cells(rest: DataFrame) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document with its number of distinct shingles and its component: the smallest key that links lead to."""
+    with small_batches(documents.sparkSession):
+        return _groups(documents, key, text)
+
+
+def _groups(documents: DataFrame, key: str, text: str) -> DataFrame:
     spark = documents.sparkSession
 
     def stored(table: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Longest piece of a text that is split into words at once, in bytes.
@@ -34,6 +35,18 @@ def few_rows(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.Da
             yield batch[start : start + rows]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Jobs run in this block hand rows to Python in small batches: for rows that hold whole texts or sets."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def as_bytes(text: Column | str) -> Column:
     """The UTF-8 bytes of a text column; null reads as empty."""
     column = F.col(text) if isinstance(text, str) else text
