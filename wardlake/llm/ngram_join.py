@@ -59,7 +59,7 @@ class WordHashes(dict):
     """The hash of each word, remembered while there is room."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 150_000:
             self.clear()
         found = self[word] = xxhash.xxh64_intdigest(word)
         return found

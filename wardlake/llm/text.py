@@ -36,15 +36,18 @@ def few_rows(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.Da
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
-    """Jobs run in this block hand rows to Python in small batches: for rows that hold whole texts or sets."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(rows))
+def small_batches(spark: SparkSession, rows: int = 1_000, size: str = "8m") -> Iterator[None]:
+    """Jobs run in this block hand few rows and bytes to Python at once: for rows that hold whole texts or sets."""
+    prefix = "spark.sql.execution.arrow."
+    limits = {f"{prefix}maxRecordsPerBatch": str(rows), f"{prefix}maxBytesPerBatch": size}
+    before = {setting: spark.conf.get(setting) for setting in limits}
     try:
+        for setting, limit in limits.items():
+            spark.conf.set(setting, limit)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
 
 
 def as_bytes(text: Column | str) -> Column:
