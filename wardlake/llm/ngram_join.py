@@ -8,8 +8,9 @@ three quarters.  The join loses no link and never lists all pairs:
    in any order that all sets use.  Only these first shingles are compared.
    The order puts shingles last that a sketch of all documents counts often, so
    a passage that many documents quote rarely brings them together.
-3. In each group of sets around one shingle, all are compared with one of them.
-   That joins most copies of a text, however many there are.
+3. In each group of sets around one shingle, all are compared with one of them,
+   and those that this leaves apart with a few others.  That joins most copies of
+   a text, however many there are.
 4. What is left in a group, sets of different components, is searched by a
    signature tree.  Each node of the tree holds the OR of its sets' token
    bitmaps and their range of sizes, which bound the overlap of any two sets
@@ -52,6 +53,8 @@ FILTER_BITS = 1 << 25
 # Sets that one task searches by a tree; larger groups are searched in pairs of parts.
 PART = 2_000
 STAR_TURNS = 3
+# Sets of a group that the others are compared with in each turn after the first.
+HUBS = 4
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
 
@@ -345,11 +348,16 @@ def _groups(documents: DataFrame, key: str, text: str) -> DataFrame:
             bundle = F.pmod(F.xxhash64("token", "level", "row", "column"), F.lit(cells.count() // 20_000 + 1))
             pairs = cells.groupBy(bundle.alias("bundle")).applyInPandas(_search, "a long, b long").distinct()
         else:
-            hub = F.min_by(F.struct("node", "size", "component"), F.xxhash64("node", F.lit(turn))).over(token)
-            near = rest.withColumn("hub", hub).where(
-                (F.col("component") != F.col("hub.component")) & (WHOLE * F.least("size", "hub.size") >= SHARE * F.greatest("size", "hub.size"))
-            )
-            pairs = near.groupBy(F.col("node").alias("b")).agg(F.max_by("hub.node", F.struct("sets", "token")).alias("a"))
+            # Each set is compared with one hub of each kind: that of its largest group.
+            best = []
+            for i in range(HUBS if turn else 1):
+                hub = F.min_by(F.struct("node", "size", "component"), F.xxhash64("node", F.lit(turn * HUBS + i))).over(token)
+                rest = rest.withColumn(f"hub{i}", hub)
+                size, component = F.col(f"hub{i}.size"), F.col(f"hub{i}.component")
+                near = (F.col("component") != component) & (WHOLE * F.least("size", size) >= SHARE * F.greatest("size", size))
+                best.append(F.max_by(f"hub{i}.node", F.when(near, F.struct("sets", "token"))))
+            chosen = rest.groupBy(F.col("node").alias("b")).agg(F.array_compact(F.array_distinct(F.array(*best))).alias("hubs"))
+            pairs = chosen.select("b", F.explode("hubs").alias("a"))
         names = connected(compared(pairs), names)
     named = heads.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("key").alias("component_id"))
