@@ -67,6 +67,15 @@ def test_secrets_by_pattern_and_by_guess_cost():
     assert credentials.find("password: short") == []
 
 
+@pytest.mark.parametrize(
+    "before", ["AWS_SECRET_ACCESS_KEY=", "STRIPE_SECRET_KEY=", "DB_PWD=", "user_pass=", "DB_PASSWORD=", "pwd        = ", "pwd =        ", 'api_key"     :     "']
+)
+def test_secrets_after_prefixed_names_and_in_aligned_lines(before):
+    value = "p@55w0rd!Xy"  # made up for the test
+    assert credentials.find(f"a\n{before}{value}\nb") == [("guess", 2 + len(before), 2 + len(before) + len(value))]
+    assert credentials.redact(f"{before}{value}") == f"{before}[secret]"
+
+
 def test_guess_cost_takes_the_cheapest_cut():
     cost = credentials.guesses
     assert cost("password") < cost("qwertyuiop") < cost("xkqvzjwpmf")

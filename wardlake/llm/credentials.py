@@ -27,8 +27,9 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+# An underscore may stand before the word, as in DB_PWD; a letter or digit may not.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|auth|bearer|(?:api|private|access|secret)[_-]?key)["']?\x20{0,3}[:=]\x20{0,3}["']?([^\s"'<>,;]{6,})""",
+    r"""(?<![A-Za-z0-9])(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|credentials?|auth|bearer|(?:api|private|access|secret)[_-]?key)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{6,})""",
     re.IGNORECASE | re.ASCII,
 )
 # Values that take at least 10 to this power guesses are secrets.
