@@ -170,6 +170,13 @@ def test_document_scores(spark):
     assert lattice.score(docs.limit(0), docs["doc_id"] < 4, pieces).collect() == []
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_stay_when_no_language_is_known(spark, label):
+    texts = ["a text", "слово", "語", "123 ...", "", None]
+    docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in stages.known_language(spark, docs, "").collect()) == [0, 1, 2]
+
+
 def test_stages_take_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for stage in (stages.known_language, stages.one_of_each_group, stages.without_benchmark_passages, stages.masked_secrets):

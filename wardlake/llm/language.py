@@ -154,6 +154,15 @@ def train(documents: DataFrame, lang: str = "lang", key: str = "doc_id", text: s
     return LanguageModel.fit(x, languages)
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether each text holds a letter of any script."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda data: LETTER.search(data.decode("utf-8", "replace")) is not None)
+
+    return found(as_bytes(text))
+
+
 def language(text: Column | str, model: LanguageModel) -> Column:
     """A column with the predicted language of each whole text and a score from 0 to 1."""
     @F.pandas_udf("lang string, score double")

@@ -16,8 +16,15 @@ from wardlake.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents in a recognisable language: null texts and those without a letter go."""
-    found = docs.withColumn("_found", language.language("text", language.train(docs)))
+    """Keep documents in a recognisable language: null texts and those without a letter go.
+
+    If no document names its language, there is nothing to recognise one by, and
+    every text with a letter stays.
+    """
+    model = language.train(docs.where(F.col("lang") != language.UNKNOWN))
+    if not model.families.classes:
+        return docs.where(language.has_letter("text"))
+    found = docs.withColumn("_found", language.language("text", model))
     return found.where(F.col("_found.lang") != language.UNKNOWN).drop("_found")
 
 
