@@ -177,6 +177,14 @@ def test_texts_stay_when_no_language_is_known(spark, label):
     assert sorted(r["doc_id"] for r in stages.known_language(spark, docs, "").collect()) == [0, 1, 2]
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, other, third = ("one two three four five six " + end for end in ("seven", "eight nine ten eleven", "twelve thirteen fourteen fifteen"))
+    rows = [(5, same), (5, same), (3, same), (None, same), (None, other), (None, other), (7, third), (7, "a text of its own"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in stages.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, same), (None, other), (7, third), (7, "a text of its own"), (8, None)], key=str)
+
+
 def test_stages_take_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for stage in (stages.known_language, stages.one_of_each_group, stages.without_benchmark_passages, stages.masked_secrets):

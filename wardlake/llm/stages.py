@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm import bpe, credentials, decontamination, language, ngram_join
 from wardlake.llm.queries import VOCABULARY
+from wardlake.session import run_folder
 from wardlake.sources.tables import read_table
 
 
@@ -29,13 +30,19 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.
+    """Keep one row of every group of near duplicates: the one with the smallest id, or any if none has an id.
 
-    Documents without an id all stay; rows that share an id are one document.
+    Each row counts for itself, also if it repeats an id.  Texts without words
+    are in no group and all stay.
     """
-    groups = ngram_join.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id").union(docs.where("doc_id is null").select("doc_id")).distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    folder = run_folder(spark, "numbered")
+    # Stored, since the numbers could differ each time the rows are read.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = ngram_join.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
