@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import bpe, credentials, decontamination, language, lattice, ngram_join, quality, topk, toxicity, warc
+from wardlake.llm import bpe, credentials, decontamination, divergence, hard_negatives, language, lattice, ngram_join, packing, quality, topk, toxicity, warc
 from wardlake.llm.text import fold
 from wardlake.session import run_folder
 from wardlake.sources.tables import read_table
@@ -116,3 +116,21 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector."""
     vectors = read_table(spark, root, "embeddings")
     return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def misleading_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with every seventh label wrong as in noisy data."""
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, root, "embeddings").withColumn("label", wrong)
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of each source departs from that of others in its language, and by which terms."""
+    return divergence.divergences(read_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces of at most 1024 tokens, packed into few sequences."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return packing.pack(read_table(spark, root, "documents"), ranks)
