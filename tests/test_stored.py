@@ -28,17 +28,49 @@ def mart(spark, root):
     return counted(models.ed_vs_performance_mart(spark, root))
 
 
-def test_readers_get_the_same_rows_from_stored_tables(spark, root, mart, tmp_path):
+@pytest.fixture(scope="module")
+def warehouse(spark, root, tmp_path_factory):
+    """All years, stored twice: storing again doubles no row."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
     raw = RawTables.load(spark, root)
-    stored.store_warehouse(spark, raw, str(tmp_path))
-    tables = stored.store_warehouse(spark, raw, str(tmp_path))  # building again doubles no row
+    stored.store_warehouse(spark, raw, folder, [2019, 2026])
+    return folder, stored.store_warehouse(spark, raw, folder)
+
+
+@pytest.mark.parametrize("fy", [2026, 2020])
+def test_stored_tables_equal_the_models_of_any_year(spark, root, warehouse, fy):
+    tables = stored.of_year(warehouse[1], fy)
     assert len(tables) == 7
     for name, table in tables.items():
-        direct = getattr(models, name)(spark, root)
+        direct = getattr(models, name)(spark, root, *([fy] if name in stored.YEARLY else []))
         assert dict(table.dtypes) == dict(direct.dtypes)
-        assert counted(table) == (mart if name == "ed_vs_performance_mart" else counted(direct)), name
-    for job in (retrieval.hospital_list_page, retrieval.hospital_profiles, retrieval.peer_comparisons):
-        assert counted(job(spark, root, stored=tables)) == counted(job(spark, root)), job.__name__
+        assert counted(table) == counted(direct), name
+
+
+@pytest.mark.parametrize("fy", [2026, 2020])
+def test_readers_get_the_same_rows_from_stored_tables(spark, root, warehouse, fy):
+    jobs = (retrieval.hospital_list_page, retrieval.keyset_page_walk, retrieval.hospital_profiles, retrieval.hospital_measure_detail, retrieval.peer_comparisons)
+    for job in jobs:
+        found = counted(job(spark, root, fy, stored=warehouse[1]))
+        assert found and found == counted(job(spark, root, fy)), job.__name__
+
+
+def test_readers_open_the_files_of_their_year_only(warehouse):
+    mart = stored.of_year(warehouse[1], 2020)["ed_vs_performance_mart"]
+    assert "PartitionFilters: [isnotnull(report_year" in mart._jdf.queryExecution().toString()
+
+
+def test_storing_one_year_again_leaves_the_others(spark, root, warehouse):
+    folder, tables = warehouse
+
+    def files(year: str) -> dict[str, int]:
+        return {f: os.stat(os.path.join(d, f)).st_ino for d, _, names in os.walk(folder) if f"report_year={year}" in d for f in names if f.endswith("parquet")}
+
+    before, rows = files("2025"), {name: counted(table) for name, table in tables.items()}
+    old = files("2024")
+    again = stored.store_year(spark, RawTables.load(spark, root), folder, 2024)
+    assert files("2025") == before and not files("2024").items() & old.items()
+    assert {name: counted(table) for name, table in again.items()} == rows
 
 
 def test_csv_exports_lead_to_the_same_mart(spark, root, mart, tmp_path):

@@ -3,6 +3,9 @@
 Profiles, measure lists and peer lists are built as nested columns for all
 hospitals in a few shuffles; a single hospital's answer is a filter on them.
 Paging uses keyset positions, so a page costs a top-k however deep it is.
+
+Jobs that take ``stored`` read the tables of a stored warehouse
+(``wardlake.plans.stored``) instead of building them from the raw exports.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from wardlake.operators.paging import (
     parse_sort,
 )
 from wardlake.operators.topk import peer_lists
-from wardlake.plans import models
+from wardlake.plans import models, stored as stored_tables
 from wardlake.plans import warehouse as wh
 from wardlake.session import run_folder
 from wardlake.sources.tables import RawTables
@@ -72,12 +75,12 @@ def _described(readings: DataFrame, domains: DataFrame, measures: DataFrame, ccn
     return stacked.join(measures, "measure_id").select("ccn", *MEASURE_FIELDS)
 
 
-def stored_measure_detail(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The same detail from the stored facts, whose keys lead back to hospital and measure ids."""
+def stored_measure_detail(tables: Mapping[str, DataFrame], ccn: str | None = None) -> DataFrame:
+    """The same detail from one year's stored facts, whose keys lead back to hospital and measure ids."""
     hospitals = tables["dim_hospital"].select("hospital_key", "ccn").distinct()
     measures = tables["dim_measure"].select("measure_key", "measure_id").distinct()
     readings, domains = (tables[f].join(hospitals, "hospital_key").join(measures, "measure_key") for f in ("fact_ed_measure", "fact_domain_score"))
-    return _described(readings, domains, tables["dim_measure"])
+    return _described(readings, domains, tables["dim_measure"], ccn)
 
 
 def profiles(mart: DataFrame, detail: DataFrame) -> DataFrame:
@@ -197,17 +200,24 @@ def build_profiles(spark: SparkSession, root: str, fy: int) -> DataFrame:
 # Jobs -----------------------------------------------------------------------
 
 
-def hospital_measure_detail(spark: SparkSession, root: str, fy: int = models.FY, ccn: str | None = None) -> DataFrame:
+def hospital_measure_detail(
+    spark: SparkSession, root: str, fy: int = models.FY, ccn: str | None = None, stored: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Each hospital's ED readings and domain scores with measure descriptions."""
-    w = wh.build(RawTables.load(spark, root), [fy])
-    return measure_detail(w, ccn)
+    if stored:
+        return stored_measure_detail(stored_tables.of_year(stored, fy), ccn)
+    return measure_detail(wh.build(RawTables.load(spark, root), [fy]), ccn)
 
 
 def hospital_profiles(
     spark: SparkSession, root: str, fy: int = models.FY, ccn: str | None = None, stored: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """Profile documents of every hospital (or the one with ``ccn``), from ``stored`` warehouse tables when given."""
-    out = profiles(stored[wh.MART], stored_measure_detail(stored)) if stored else build_profiles(spark, root, fy)
+    """Profile documents of every hospital (or the one with ``ccn``)."""
+    if stored:
+        tables = stored_tables.of_year(stored, fy)
+        out = profiles(tables[wh.MART], stored_measure_detail(tables, ccn))
+    else:
+        out = build_profiles(spark, root, fy)
     return out if ccn is None else out.where(F.col("ccn") == F.lit(ccn))
 
 
@@ -215,7 +225,11 @@ def peer_comparisons(
     spark: SparkSession, root: str, fy: int = models.FY, k: int = DEFAULT_PEERS, stored: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """Every hospital's boarding time, percentiles and k fastest state and volume peers."""
-    return peers(stored[wh.MART] if stored else models.mart(spark, root, fy), k)
+    return peers(_mart(spark, root, fy, stored, ranks=True), k)
+
+
+def _mart(spark: SparkSession, root: str, fy: int, stored: Mapping[str, DataFrame] | None, ranks: bool = False) -> DataFrame:
+    return stored_tables.of_year(stored, fy)[wh.MART] if stored else models.mart(spark, root, fy, ranks)
 
 
 def hospital_list_page(
@@ -230,10 +244,8 @@ def hospital_list_page(
     stored: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One page of the filtered, sorted hospital list."""
-    mart = stored[wh.MART] if stored else models.mart(spark, root, fy, ranks=False)
-    return list_page(mart, filters, sort, descending, limit, position).select(
-        "page_pos", *LIST_COLUMNS, "has_more"
-    )
+    mart = _mart(spark, root, fy, stored)
+    return list_page(mart, filters, sort, descending, limit, position).select("page_pos", *LIST_COLUMNS, "has_more")
 
 
 def keyset_page_walk(
@@ -244,9 +256,10 @@ def keyset_page_walk(
     sort: str = "ccn",
     descending: bool = False,
     limit: int = 50,
+    stored: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The whole filtered, sorted hospital list as pages."""
-    return page_walk(models.mart(spark, root, fy, ranks=False), filters, sort, descending, limit)
+    return page_walk(_mart(spark, root, fy, stored), filters, sort, descending, limit)
 
 
 def record_fingerprints(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
