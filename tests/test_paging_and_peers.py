@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wardlake.operators.paging import Position, SortSpec, global_positions, page
+from wardlake.operators.paging import Position, SortSpec, global_positions, page, store_sorted, stored_page
 from wardlake.operators.topk import peer_lists
 
 
@@ -50,6 +50,29 @@ def test_global_positions_equal_the_seek_walk(spark, descending):
     assert sorted(positions) == list(range(1, len(rows) + 1))
 
 
+@pytest.mark.parametrize("field,descending", [("v", False), ("v", True), ("ccn", False)])
+def test_pages_of_a_stored_list_equal_direct_ones(spark, tmp_path, field, descending):
+    df = spark.createDataFrame(make_rows(90), "ccn string, state string, v double")
+    spec = SortSpec(field, descending)
+    store_sorted(df, spec, "ccn", str(tmp_path), block_rows=20)
+    order = df.orderBy(*spec.order("ccn")).collect()
+    places = [None, *[Position(order[i][field], order[i].ccn, spec) for i in (0, 19, 20, 61, 88, 89)]]
+    for where in (None, F.col("state") == "AL"):
+        for position in places:
+            direct = page(df if where is None else df.where(where), spec, "ccn", 7, position, ["ccn", "state"])
+            stored = stored_page(spark, str(tmp_path), spec, "ccn", 7, position, ["ccn", "state"], where)
+            assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_a_deep_page_opens_two_blocks(spark, tmp_path):
+    spec = SortSpec("id")
+    store_sorted(spark.range(1000), spec, "id", str(tmp_path), block_rows=50)
+    found = stored_page(spark, str(tmp_path), spec, "id", 10, Position(704, 704, spec), ["id"])
+    assert [r.id for r in found.orderBy("page_pos").collect()] == list(range(705, 715))
+    scan = next(line for line in found._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line)
+    assert "(list_block" in scan and ">= 14)" in scan and "<= 15)" in scan
+
+
 def test_position_under_another_sort_is_rejected(spark):
     df = spark.createDataFrame(make_rows(5), "ccn string, state string, v double")
     with pytest.raises(ValueError):

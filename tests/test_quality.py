@@ -1,69 +1,58 @@
+"""Quality rules on small tables, several rules in one pass."""
+
 import pytest
+from pyspark.sql import functions as F
 
 from wardlake.operators import quality as q
 
+SCHEMA = "ward string, bed int, minutes double"
 
-def report(spark, rows, schema, rules):
-    df = spark.createDataFrame(rows, schema)
-    return {r.check_name: (r.passed, r.failure_count) for r in q.evaluate(df, rules, "t").collect()}
-
-
-def test_unique_counts_surplus_rows(spark):
-    got = report(spark, [(1, "x"), (1, "x"), (2, "y")], "a int, b string", [q.Unique.on("a", "b")])
-    assert got["unique[a,b]"] == (False, 1)
-
-
-def test_unique_nulls_compare_equal(spark):
-    got = report(spark, [(None, "x"), (None, "x")], "a int, b string", [q.Unique.on("a", "b")])
-    assert got["unique[a,b]"] == (False, 1)
-
-
-def test_not_null_passes_and_missing_column_fails(spark):
-    got = report(spark, [(1,), (2,), (3,)], "a int", [q.NotNull.on("a"), q.NotNull.on("zzz")])
-    assert got["not_null[a]"] == (True, 0)
-    assert got["not_null[zzz]"] == (False, -1)
-
-
-def test_row_count_min(spark):
-    rows = [(i,) for i in range(5)]
-    got = report(spark, rows, "a int", [q.RowCountMin.of(5), q.RowCountMin.of(6)])
-    assert got["row_count_min[5]"] == (True, 0)
-    assert got["row_count_min[6]"] == (False, 1)
-
-
-def test_range_ignores_nulls(spark):
-    got = report(spark, [(10.0,), (50.0,), (150.0,), (-5.0,), (None,)], "s double", [q.Range.of("s", 0, 100)])
-    assert got["range[s]"] == (False, 2)
 
+@pytest.fixture
+def stays(spark):
+    rows = [("a", 1, 12.5), ("a", 1, 90.0), ("a", 1, None), ("a", None, -1.0), (None, 2, 0.0), (None, 2, 240.0), ("b", None, 240.5)]
+    return spark.createDataFrame(rows, SCHEMA)
 
-def test_gate_halts_with_every_failure(spark):
-    df = spark.createDataFrame([(200.0,)], "s double")
-    with pytest.raises(q.QualityGateError) as e:
-        q.gate(df, [q.RowCountMin.of(10), q.Range.of("s", 0, 100)], "t")
-    assert {name for name, _ in e.value.failures} == {"row_count_min[10]", "range[s]"}
 
+def test_all_rules_of_a_table_in_one_report(stays):
+    rules = [
+        (q.Unique.on("ward", "bed"), 3),  # two surplus rows of (a, 1), one of (null, 2)
+        (q.Unique.on("ward"), 4),  # null is one more value
+        (q.NotNull.on("minutes"), 1),
+        (q.NotNull.on("ward", "bed"), 4),
+        (q.NotNull.on("ward", "room"), q.MISSING_COLUMN),
+        (q.Unique.on("room"), q.MISSING_COLUMN),
+        (q.RowCountMin.of(7), 0),
+        (q.RowCountMin.of(10), 3),
+        (q.Range.of("minutes", 0, 240), 2),
+        (q.Range.of("minutes", maximum=100), 2),
+        (q.Range.of("minutes", minimum=0), 1),
+        (q.Range.of("minutes"), 0),
+        (q.AcceptedValues("wards", "ward", ("a",)), 1),
+        (q.Expression("in bed", F.col("bed") > 1), 3),  # a null bed passes
+        (q.Expression("short in a", F.col("minutes") < 60, F.col("ward") == "a"), 1),
+    ]
+    report = q.evaluate(stays, [rule for rule, _ in rules], "stays").collect()
+    assert [(r.table_name, r.passed, r.failure_count) for r in report] == [("stays", n == 0, n) for _, n in rules]
 
-def test_gate_warns_without_halting(spark):
-    df = spark.createDataFrame([(200.0,)], "s double")
-    assert q.gate(df, [q.Range.of("s", 0, 100)], "t", halt=False) == [("range[s]", 1)]
 
+def test_an_empty_table_only_lacks_rows(stays):
+    rules = [q.Unique.on("ward"), q.NotNull.on("ward"), q.Range.of("minutes", 0), q.RowCountMin.of(2)]
+    assert [r.failure_count for r in q.evaluate(stays.limit(0), rules, "stays").collect()] == [0, 0, 0, 2]
 
-def test_three_equal_rows_are_two_surplus_rows_and_one_group(spark):
-    df = spark.createDataFrame([(1,), (1,), (1,)], "k int")
-    got = {r.check_name: r.failure_count for r in q.evaluate(df, [q.Unique.on("k")], "t").collect()}
-    assert got["unique[k]"] == 2
-    assert q.duplicate_groups(df, ["k"]).collect()[0][0] == 1
 
+def test_the_gate_names_every_failure_and_may_let_them_pass(stays):
+    rules = [q.NotNull.on("minutes"), q.RowCountMin.of(1), q.Range.of("minutes", maximum=240)]
+    with pytest.raises(q.QualityGateError, match="stays") as halted:
+        q.gate(stays, rules, "stays")
+    assert halted.value.failures == q.gate(stays, rules, "stays", halt=False) == [("not_null[minutes]", 1), ("range[minutes]", 1)]
 
-def test_expression_null_passes_and_scope_limits(spark):
-    from pyspark.sql import functions as F
 
-    df = spark.createDataFrame([(5.0,), (150.0,), (None,)], "s double")
-    rule = q.Expression("expr", F.col("s").between(0, 100), F.col("s").isNotNull())
-    assert q.evaluate(df, [rule], "t").collect()[0].failure_count == 1
+def test_repeated_values_of_several_keys(stays):
+    found = q.duplicate_groups(stays, {"ward": ["ward"], "place": ["ward", "bed"], "time": ["minutes"]}).collect()
+    assert {r.name: r.duplicate_groups for r in found} == {"ward": 1, "place": 2, "time": 0}
 
 
-def test_orphans_skip_null_keys(spark):
-    child = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
-    parent = spark.createDataFrame([("a",)], "k string")
-    assert q.orphans(child, "k", parent, "k").count() == 1
+def test_orphans_have_a_key_without_a_parent(stays):
+    parents = stays.where("ward = 'b'").union(stays.where("ward is null"))
+    assert sorted(r.minutes or 0 for r in q.orphans(stays, "ward", parents, "ward").collect()) == [-1.0, 0, 12.5, 90.0]

@@ -50,11 +50,11 @@ def test_percent_rank_matches_brute_force_with_null_groups_and_ties(spark):
     assert all(math.isclose(got[k], want[k], abs_tol=1e-12) for k in want)
 
 
-def test_value_positions_many_buckets_match_numpy(spark):
+def test_value_positions_over_many_partitions_match_numpy(spark):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.integers(0, 30, 2000), rng.normal(0, 1, 3000)])
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    pos = {r.v: (r.n_below, r.n_eq) for r in value_positions(df, "v", buckets=16).collect()}
+    pos = {r.v: (r.n_below, r.n_eq) for r in value_positions(df, "v").collect()}
     s = np.sort(values)
     for v, (below, eq) in list(pos.items())[:300]:
         assert below == int(np.searchsorted(s, v, "left"))

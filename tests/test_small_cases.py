@@ -38,10 +38,10 @@ def test_student_t_tails(t, dof, expected):
 
 def test_unique_checks_count_keys_that_repeat(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), ("b", 1), (None, 2), (None, 2)], "k string, n int")
-    one = audits._unique_check(df, Unique.on("k"), "m").collect()[0]
-    two = audits._unique_check(df, Unique.on("k", "n"), "m").collect()[0]
-    assert (one["check_name"], one["passed"], one["failure_count"]) == ("unique[k]", False, 1)
-    assert two["failure_count"] == 2
+    rules = [Unique.on("k"), Unique.on("k", "n"), Unique("none", ("n",))]
+    found = sorted(map(tuple, audits._unique_checks(df, rules, "m").collect()))
+    assert found == [("m", "none", False, 2), ("m", "unique[k,n]", False, 2), ("m", "unique[k]", False, 1)]
+    assert [tuple(r) for r in audits._unique_checks(df.limit(0), rules[:1], "m").collect()] == [("m", "unique[k]", True, 0)]
 
 
 def test_merging_the_same_rows_again_changes_nothing(spark):

@@ -95,8 +95,7 @@ def test_warehouse_checks_pass_but_the_catalog_source_list(spark, sf001):
     from wardlake.plans.audits import model_checks
 
     raw = RawTables.load(spark, sf001)
-    w = wh.build(raw, [2026])
-    rows = model_checks(w, wh.mart(w).drop(wh.YEAR), wh.stage(raw)).collect()
+    rows = model_checks(wh.stage(raw), 2026).collect()
     assert len(rows) == 40
     # the catalog also lists quality-export measures, a source outside the declared list
     assert [(r.check_name, r.failure_count) for r in rows if not r.passed] == [("accepted_values[source]", 1)]

@@ -1,4 +1,9 @@
-"""Null-safe keyset (seek) paging over a sorted table, and whole-table walks."""
+"""Null-safe keyset (seek) paging over a sorted table, and whole-table walks.
+
+A table that is paged often can be stored in its order, in numbered blocks
+(``store_sorted``).  A page then reads the block of its position and what
+follows until it is full, however long the table is.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_LIMIT = 1
 MAX_LIMIT = 500
 DEFAULT_LIMIT = 50
+# Rows of one block of a table stored in its order.
+BLOCK_ROWS = 1_000_000
+BLOCK = "list_block"
 
 
 @dataclass(frozen=True)
@@ -142,3 +150,42 @@ def global_positions(df: DataFrame, sort: SortSpec, key: str, out: str = "positi
         .withColumn(out, F.col("_offset") + F.col("_local") + 1)
         .drop("_part", "_mono", "_local", "_offset")
     )
+
+
+def store_sorted(df: DataFrame, sort: SortSpec, key: str, folder: str, block_rows: int = BLOCK_ROWS) -> None:
+    """Store ``df`` in the order of ``sort``, in blocks of ``block_rows`` rows, with the last row of each block listed apart."""
+    numbered = global_positions(df, sort, key, "_position").checkpoint(eager=True)
+    blocked = numbered.withColumn(BLOCK, F.floor((F.col("_position") - 1) / block_rows))
+    last = F.max_by(F.struct(F.col(sort.field).alias("last_value"), F.col(key).alias("last_key")), "_position")
+    blocked.groupBy(BLOCK).agg(last.alias("last")).select(BLOCK, "last.*").write.mode("overwrite").parquet(f"{folder}/blocks")
+    blocked.drop("_position").repartitionByRange(BLOCK).write.mode("overwrite").partitionBy(BLOCK).parquet(f"{folder}/rows")
+
+
+def stored_page(
+    spark: SparkSession,
+    folder: str,
+    sort: SortSpec,
+    key: str,
+    limit: int,
+    position: Position | None = None,
+    columns: Sequence[str] = (),
+    where: Column | None = None,
+) -> DataFrame:
+    """The same page as ``page`` gives, from a table stored by ``store_sorted`` with the same ``sort``.
+
+    Blocks before the position are never opened.  Reading goes on over twice as
+    many blocks while the rows that pass ``where`` don't fill the page.
+    """
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    ends = blocks.select(BLOCK, *[F.col(c).alias(name) for name, c in {sort.field: "last_value", key: "last_key"}.items()])
+    start, end = ends.where(after(position, sort, key)).agg(F.min(BLOCK), F.max(BLOCK)).collect()[0]
+    rows = spark.read.parquet(f"{folder}/rows")
+    rows = rows if where is None else rows.where(where)
+    if start is None:
+        return page(rows.where(F.lit(False)), sort, key, limit, position, columns)
+    n = 2
+    while True:
+        found = rows.where(F.col(BLOCK).between(start, start + n - 1))
+        if start + n > end or found.where(after(position, sort, key)).limit(limit + 1).count() > limit:
+            return page(found, sort, key, limit, position, columns)
+        n *= 2

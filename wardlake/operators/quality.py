@@ -9,7 +9,7 @@ ever brought to the driver.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -184,13 +184,20 @@ def gate(df: DataFrame, rules: Sequence[Rule], table_name: str, halt: bool = Tru
     return failures
 
 
-def duplicate_groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the number of key combinations (nulls equal) occurring more than once."""
-    return (
-        df.groupBy(*columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).alias("duplicate_groups"))
-    )
+def duplicate_groups(df: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For each named key, how many of its values occur on more than one row: (name, duplicate_groups).
+
+    All keys are counted in one shuffle by name and value.  Nulls are equal in a
+    key of several columns; a null in a single-column key is no value.
+    """
+    values = [
+        F.when(F.col(columns[0]).isNotNull() if len(columns) == 1 else F.lit(True), F.struct(F.lit(name).alias("name"), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("value")))
+        for name, columns in keys.items()
+    ]
+    counts = df.select(F.explode(F.array_compact(F.array(*values))).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy(F.col("key.name").alias("name")).agg(F.count_if(F.col("n") > 1).alias("duplicate_groups"))
+    names = df.sparkSession.createDataFrame([(name,) for name in keys], "name string")
+    return names.join(found, "name", "left").select("name", F.coalesce("duplicate_groups", F.lit(0)).alias("duplicate_groups"))
 
 
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:

@@ -2,18 +2,13 @@
 
 A plain ``Window.partitionBy(g).orderBy(x)`` sends every row of a group to a
 single task; with a handful of groups (or none) that task holds a large share
-of the table.  Here rows are first counted per distinct value, the distinct
-values of each group are cut into ranges at approximate quantiles, running
-counts are taken inside each range in parallel, and per-range offsets (a few
-rows per group) are added back.  The results are exact: only the range
-boundaries are approximate, and they only balance the work.
+of the table.  Here rows are first counted per distinct value, and the counts
+are sorted once by group and value over all tasks.  Running counts are taken
+inside each partition of that sort, and what the earlier partitions hold of a
+group (one number per partition and group) is added.
 
 From ``value_positions`` follow percent ranks, average (tie) ranks and exact
 interpolated quantiles.
-
-The per-group cut points and offsets are a few rows per group and come out of
-a shuffle, so adaptive execution sees their real size and broadcasts them when
-small; with many groups they stay shuffle joins.
 """
 
 from __future__ import annotations
@@ -23,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE_BUCKETS = 64
-CUT_ACCURACY = 10_000
 _GROUP = "_grp"
+# Groups whose sizes are sent to every task; more are joined by a shuffle.
+MAX_GROUPS = 100_000
 
 
 def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,9 +32,7 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def value_positions(
-    df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int = RANGE_BUCKETS
-) -> DataFrame:
+def value_positions(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """For each group and distinct non-null ``value``: its row count and the rows below it.
 
     Columns: ``groups``, ``value``, ``n_eq`` (rows with this value), ``n_below``
@@ -50,35 +43,24 @@ def value_positions(
     g = groups if groups else [_GROUP]
     base = df if groups else df.withColumn(_GROUP, F.lit(0))
     counts = base.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("n_eq"))
-
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = counts.groupBy(*g).agg(
-        F.percentile_approx(F.col(value), fractions, CUT_ACCURACY).alias("_cuts"),
-    )
-    bucketed = join_on(counts, cuts, g).withColumn(
-        "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value)))
-    ).drop("_cuts")
-
-    in_range = Window.partitionBy(*g, "_bucket").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = bucketed.withColumn("_below_local", F.sum("n_eq").over(in_range) - F.col("n_eq"))
-
-    totals = bucketed.groupBy(*g, "_bucket").agg(F.sum("n_eq").alias("_bucket_rows"))
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    offsets = totals.select(
-        *g,
-        "_bucket",
-        F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_rows").over(whole).alias("n_group"),
+    # Stored, since partitions are numbered: both uses below must see the same ones.
+    ordered = counts.repartitionByRange(*g, value).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+    in_part = Window.partitionBy(*g, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ordered.withColumn("_below_local", F.sum("n_eq").over(in_part) - F.col("n_eq"))
+    earlier = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ordered.groupBy(*g, "_part")
+        .agg(F.sum("n_eq").alias("_rows"))
+        .select(
+            *g,
+            "_part",
+            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+            F.sum("_rows").over(Window.partitionBy(*g)).alias("n_group"),
+        )
     )
-    out = join_on(local, offsets, [*g, "_bucket"]).select(
-        *g,
-        value,
-        "n_eq",
-        (F.col("_offset") + F.col("_below_local")).alias("n_below"),
-        "n_group",
+    out = join_on(local, offsets, [*g, "_part"]).select(
+        *g, value, "n_eq", (F.col("_offset") + F.col("_below_local")).alias("n_below"), "n_group"
     )
     return out if groups else out.drop(_GROUP)
 
@@ -96,20 +78,19 @@ def percent_rank_nulls_last(
     """
     groups = list(groups)
     source = df if source is None else source
-    pos = value_positions(source, value, groups).select(*groups, value, "n_below")
+    pos = value_positions(source, value, groups).select(*groups, value, F.col("n_below").alias("_below"))
     sizes = source.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n_all"), F.count(F.col(value)).alias("_n_nonnull")
-    )
+    ).checkpoint(eager=True)
+    if sizes.count() <= MAX_GROUPS:  # else a large group would meet in one task
+        sizes = F.broadcast(sizes)
     # Rows without a value need no position; joined, they would all meet on one key.
-    with_pos = join_on(df.where(F.col(value).isNotNull()), pos, [*groups, value], "left").unionByName(
-        df.where(F.col(value).isNull()).withColumn("n_below", F.lit(None).cast("bigint"))
-    )
-    with_sizes = join_on(with_pos, sizes, groups, "left")
-    below = F.when(F.col(value).isNull(), F.col("_n_nonnull")).otherwise(F.col("n_below"))
-    rank = F.when(F.col("_n_all") <= 1, F.lit(0.0)).otherwise(
-        below.cast("double") / (F.col("_n_all") - 1).cast("double")
-    )
-    return with_sizes.withColumn(out, rank).drop("n_below", "_n_all", "_n_nonnull")
+    valued = join_on(df.where(F.col(value).isNotNull()), pos, [*groups, value], "left")
+    others = df.where(F.col(value).isNull()).withColumn("_below", F.lit(None).cast("bigint"))
+    sized = join_on(valued.unionByName(others), sizes, groups, "left")
+    below = F.coalesce("_below", "_n_nonnull")
+    rank = F.when(F.col("_n_all") <= 1, F.lit(0.0)).otherwise(below.cast("double") / (F.col("_n_all") - 1).cast("double"))
+    return sized.withColumn(out, rank).drop("_below", "_n_all", "_n_nonnull")
 
 
 def average_ranks(df: DataFrame, value: str, out: str, groups: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,8 @@ checks share one pass where they can.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +57,8 @@ def _models(w: wh.Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def relationship_counts(w: wh.Warehouse) -> DataFrame:
-    """Orphaned non-null fact keys per declared relationship."""
-    m = _models(w)
+def relationship_counts(m: Mapping[str, DataFrame]) -> DataFrame:
+    """Orphaned non-null fact keys per declared relationship between the models of one warehouse."""
     parts = []
     for child, col, parent, pcol in RELATIONSHIPS:
         n = q.orphans(m[child], col, m[parent], pcol).agg(F.count(F.lit(1)).alias("orphans"))
@@ -195,23 +195,26 @@ def attribute_conflicts(s: wh.Staged, fy: int) -> DataFrame:
     )
 
 
-def _unique_check(df: DataFrame, rule: q.Unique, model: str) -> DataFrame:
-    """How many keys occur more than once; a null in a single-column key is no key."""
-    rows = df.where(F.col(rule.columns[0]).isNotNull()) if len(rule.columns) == 1 else df
-    return q.duplicate_groups(rows, rule.columns).select(
+def _unique_checks(df: DataFrame, rules: Sequence[q.Unique], model: str) -> DataFrame:
+    """How many keys of each rule occur more than once, for all rules of a model in one shuffle."""
+    return q.duplicate_groups(df, {rule.name: rule.columns for rule in rules}).select(
         F.lit(model).alias("model"),
-        F.lit(rule.name).alias("check_name"),
+        F.col("name").alias("check_name"),
         (F.col("duplicate_groups") == 0).alias("passed"),
-        F.col("duplicate_groups").cast("bigint").alias("failure_count"),
+        F.col("duplicate_groups").alias("failure_count"),
     )
 
 
-def model_checks(w: wh.Warehouse, mart: DataFrame, staged: wh.Staged) -> DataFrame:
+def model_checks(s: wh.Staged, fy: int) -> DataFrame:
     """The forty declared model checks: not-null, unique, relationships, accepted values, expressions.
 
-    ``staged`` holds the staging views over all years, which are checked whole.
+    The staging views are checked over all years, the models as built for ``fy``.
+    Each model is computed once, from those before it.
     """
-    s = staged
+    s = replace(s, **{part: getattr(s, part).checkpoint(eager=True) for part in ("scores", "hospitals", "readings")})
+    w = wh.build_staged(s, [fy])
+    w = replace(w, **{part: getattr(w, part).checkpoint(eager=True) for part in ("dim_hospital", "ed_summary", "fact_ed_measure", "fact_domain_score", "fact_performance")})
+    mart = wh.mart(w, ranks=False).drop(wh.YEAR).checkpoint(eager=True)
     m = _models(w)
     fy_readings = s.readings
     ed_summary = w.ed_summary.drop(wh.YEAR)
@@ -296,11 +299,12 @@ def model_checks(w: wh.Warehouse, mart: DataFrame, staged: wh.Staged) -> DataFra
     ]
     parts = []
     for model, df, rules in per_model:
-        df = df.checkpoint(eager=True)  # each model is computed once for all its checks
-        parts += [_unique_check(df, r, model) for r in rules if isinstance(r, q.Unique)]
+        unique = [r for r in rules if isinstance(r, q.Unique)]
+        if unique:
+            parts.append(_unique_checks(df, unique, model))
         others = [r for r in rules if not isinstance(r, q.Unique)]
         parts.append(q.evaluate(df, others, model).withColumnRenamed("table_name", "model"))
-    rel = relationship_counts(w).select(
+    rel = relationship_counts(m).select(
         F.when(F.col("child") == "fact_domain_score", F.lit("fact_hvbp_domain_score"))
         .when(F.col("child") == "fact_performance", F.lit("fact_hvbp_performance"))
         .otherwise(F.col("child"))
@@ -322,7 +326,7 @@ def ccn_length_check(spark: SparkSession, root: str, fy: int = models.FY) -> Dat
 
 def fact_relationship_check(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
     """Orphaned fact keys for every declared relationship."""
-    return relationship_counts(wh.build(RawTables.load(spark, root), [fy]))
+    return relationship_counts(_models(wh.build(RawTables.load(spark, root), [fy])))
 
 
 def accepted_values_check(spark: SparkSession, root: str) -> DataFrame:
@@ -362,9 +366,7 @@ def hospital_attribute_conflicts(spark: SparkSession, root: str, fy: int = model
 
 def warehouse_checks(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
     """The forty declared warehouse model checks as one report (model, check, passed, failures)."""
-    raw = RawTables.load(spark, root)
-    w = wh.build(raw, [fy])
-    return model_checks(w, wh.mart(w, ranks=False).drop(wh.YEAR), wh.stage(raw))
+    return model_checks(wh.stage(wh.checked_lookups(RawTables.load(spark, root))), fy)
 
 
 def probable_matches(scores: DataFrame, hospitals: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ from wardlake.operators.paging import (
     global_positions,
     page,
     parse_sort,
+    store_sorted,
+    stored_page,
 )
 from wardlake.operators.topk import peer_lists
 from wardlake.plans import models, stored as stored_tables
@@ -114,11 +116,11 @@ def peers(mart: DataFrame, k: int = DEFAULT_PEERS) -> DataFrame:
     return base.join(by_state, "ccn").join(by_volume, "ccn")
 
 
-def _filtered(mart: DataFrame, filters: Mapping[str, Any] | None) -> DataFrame:
+def _filter(filters: Mapping[str, Any] | None) -> Column:
     filters = dict(filters or {})
     if filters.get("state") is not None:
         filters["state"] = str(filters["state"]).upper()
-    return mart.where(equality_filters(filters, FILTERABLE))
+    return equality_filters(filters, FILTERABLE)
 
 
 def list_page(
@@ -135,10 +137,30 @@ def list_page(
     ``next_page_position``).
     """
     spec = parse_sort(sort, descending, SORTABLE)
-    rows = _filtered(mart, filters)
+    rows = mart.where(_filter(filters))
     return page(rows, spec, "ccn", limit, position, LIST_COLUMNS)
 
 
+def store_list(mart: DataFrame, folder: str, sort: str = "ccn", descending: bool = False) -> None:
+    """Store the hospital list in one sort order, for pages that read only their part of it."""
+    columns = dict.fromkeys([*LIST_COLUMNS, sort, *FILTERABLE])
+    store_sorted(mart.select(*columns), parse_sort(sort, descending, SORTABLE), "ccn", folder)
+
+
+def stored_list_page(
+    spark: SparkSession,
+    folder: str,
+    filters: Mapping[str, Any] | None = None,
+    sort: str = "ccn",
+    descending: bool = False,
+    limit: int = 50,
+    position: Position | None = None,
+) -> DataFrame:
+    """The page that ``list_page`` gives, from a list stored in the same order by ``store_list``."""
+    spec = parse_sort(sort, descending, SORTABLE)
+    return stored_page(spark, folder, spec, "ccn", limit, position, LIST_COLUMNS, _filter(filters))
+
+
 def next_page_position(page_df: DataFrame, sort: str, descending: bool) -> Position | None:
     """The position after the last row of a page (reads one row)."""
     spec = SortSpec(sort, descending)
@@ -161,7 +183,7 @@ def page_walk(
     """
     check_limit(limit)
     spec = parse_sort(sort, descending, SORTABLE)
-    numbered = global_positions(_filtered(mart, filters).select("ccn", spec.field), spec, "ccn", "_pos")
+    numbered = global_positions(mart.where(_filter(filters)).select("ccn", spec.field), spec, "ccn", "_pos")
     return numbered.select(
         ((F.col("_pos") - 1) / limit + 1).cast("int").alias("page"),
         ((F.col("_pos") - 1) % limit + 1).cast("int").alias("page_pos"),
@@ -175,9 +197,9 @@ def fingerprints(profile_rows: DataFrame) -> DataFrame:
 
 
 def changes(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """Hospitals added, removed or changed between two builds, by fingerprint."""
-    cur = fingerprints(current).withColumnRenamed("fingerprint", "_now")
-    prev = fingerprints(previous).withColumnRenamed("fingerprint", "_before")
+    """Hospitals added, removed or changed between two tables of fingerprints."""
+    cur = current.select("ccn", F.col("fingerprint").alias("_now"))
+    prev = previous.select("ccn", F.col("fingerprint").alias("_before"))
     both = cur.join(prev, "ccn", "full_outer")
     change = (
         F.when(F.col("_before").isNull(), F.lit("added"))
@@ -187,6 +209,40 @@ def changes(current: DataFrame, previous: DataFrame) -> DataFrame:
     return both.select("ccn", change.alias("change")).where(F.col("change").isNotNull())
 
 
+# Blocks of ids whose fingerprints are stored together; builds that are compared need the same number.
+ID_BLOCKS = 64
+
+
+def store_fingerprints(profile_rows: DataFrame, folder: str, blocks: int = ID_BLOCKS) -> None:
+    """Store each profile's fingerprint by block of ids, and one digest for each block.
+
+    A block's digest doesn't depend on the order of its records.
+    """
+    spark = profile_rows.sparkSession
+    block = F.pmod(F.xxhash64("ccn"), F.lit(blocks)).cast("int")
+    rows = fingerprints(profile_rows).withColumn("block", block)
+    rows.hint("rebalance", F.col("block")).write.mode("overwrite").partitionBy("block").parquet(f"{folder}/records")
+    records = spark.read.schema(rows.schema).parquet(f"{folder}/records")
+    parts = [F.bit_xor(F.xxhash64(F.lit(seed), "ccn", "fingerprint")).cast("string") for seed in (1, 2)]
+    digest = F.concat_ws(":", F.count(F.lit(1)).cast("string"), *parts)
+    records.groupBy("block").agg(digest.alias("digest")).write.mode("overwrite").parquet(f"{folder}/blocks")
+
+
+def differing_blocks(spark: SparkSession, current: str, previous: str) -> list[int]:
+    """The blocks whose digests differ between two builds stored by ``store_fingerprints``."""
+    now, before = (spark.read.parquet(f"{folder}/blocks") for folder in (current, previous))
+    both = now.join(before.withColumnRenamed("digest", "_before"), "block", "full_outer")
+    return sorted(r["block"] for r in both.where(~F.col("digest").eqNullSafe(F.col("_before"))).select("block").collect())
+
+
+def stored_changes(spark: SparkSession, current: str, previous: str) -> DataFrame:
+    """Hospitals added, removed or changed between two stored builds; blocks with equal digests aren't read."""
+    blocks = differing_blocks(spark, current, previous)
+    schema = "ccn string, fingerprint string, block int"
+    now, before = (spark.read.schema(schema).parquet(f"{folder}/records").where(F.col("block").isin(blocks)) for folder in (current, previous))
+    return changes(now, before)
+
+
 def _build(spark: SparkSession, root: str, fy: int) -> tuple[wh.Warehouse, DataFrame]:
     w = wh.build(RawTables.load(spark, root), [fy])
     return w, wh.mart(w, ranks=False).drop(wh.YEAR)
@@ -269,7 +325,10 @@ def record_fingerprints(spark: SparkSession, root: str, fy: int = models.FY) ->
 
 def fingerprint_changes(spark: SparkSession, root: str, fy: int = models.FY, fy_prev: int = 2025) -> DataFrame:
     """Hospitals whose profile was added, removed or changed between two fiscal-year builds."""
-    return changes(build_profiles(spark, root, fy), build_profiles(spark, root, fy_prev))
+    folders = [run_folder(spark, f"fingerprints_{year}") for year in (fy, fy_prev)]
+    for year, folder in zip((fy, fy_prev), folders, strict=True):
+        store_fingerprints(build_profiles(spark, root, year), folder)
+    return stored_changes(spark, *folders)
 
 
 def profile_documents_export(spark: SparkSession, root: str, fy: int = models.FY) -> DataFrame:
