@@ -165,7 +165,7 @@ def test_document_scores(spark):
         tokens = [*(dict(texts)[r["doc_id"]] or "").lower().split(), " "]
         base = sum(math.log10((counts.get(t, 0) + 0.5) / (n + 0.5 * (v + 1))) for t in tokens)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(t in counts for t in tokens), n)
-        assert r["base_score"] == pytest.approx(base) and r["score"] < 0 and r["lattice_score"] < 0
+        assert r["base_score"] == pytest.approx(base) and r["score"] < 0 and r["corpus_score"] < 0
     assert len(rows) == 5
     assert lattice.score(docs.limit(0), docs["doc_id"] < 4, pieces).collect() == []
 

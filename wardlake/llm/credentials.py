@@ -46,9 +46,10 @@ NEXT = {a + b for row in ROWS for line in (row, row[::-1]) for a, b in zip(line,
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0\d|1[0-2])(?:[-/.]?[0-3]\d)?)?|[0-3]?\d[-/.][01]?\d[-/.](?:19|20)?\d\d|[0-3]\d[01]\d(?:19|20)\d\d")
 # A run of letters in one case that reads like a word, priced as a pick from a large dictionary.
 WORDLIKE = re.compile(r"(?:[a-z]{4,}|[A-Z]{4,}|[A-Z][a-z]{3,})(?![A-Za-z])")
-REPEAT = re.compile(r"(.{1,4}?)\1+", re.DOTALL)
+LONGEST_UNIT = 4
 DICTIONARY = 5.0
 LONGEST_WORD = max(map(len, COMMON))
+INITIALS = {word[0] for word in COMMON}
 
 
 def _single(c: str) -> float:
@@ -61,28 +62,51 @@ def _wordlike(word: str) -> bool:
     return 0.2 <= vowels / len(word) <= 0.7 and not re.search(r"[^aeiouy]{5}", word.lower())
 
 
+def _run_ends(value: str) -> list[int]:
+    """For each place, the end of the keyboard walk that begins there."""
+    ends = [len(value)] * len(value)
+    for i in range(len(value) - 2, -1, -1):
+        ends[i] = ends[i + 1] if value[i : i + 2] in NEXT else i + 1
+    return ends
+
+
+def _repeats(value: str) -> list[tuple[int, int]]:
+    """For each place, the shortest unit of up to four characters that repeats from there on, and how often (0, 0: none)."""
+    found = [(0, 0)] * len(value)
+    for unit in range(LONGEST_UNIT, 0, -1):
+        same = 0  # characters from here on that equal the one a unit later
+        for i in range(len(value) - unit - 1, -1, -1):
+            same = same + 1 if value[i] == value[i + unit] else 0
+            if same >= unit:
+                found[i] = (unit, same // unit + 1)
+    return found
+
+
 def guesses(value: str) -> float:
-    """The fewest guesses that reach the value, as a power of ten, over all ways to cut it up."""
+    """The fewest guesses that reach the value, as a power of ten, over all ways to cut it up.
+
+    Takes time in proportion to the value's length.
+    """
     n, low = len(value), value.lower()
+    walks, repeats = _run_ends(low), _repeats(value)
     cost = [0.0] + [float("inf")] * n
     for i in range(n):
         here = cost[i]
         cost[i + 1] = min(cost[i + 1], here + _single(value[i]))
-        for end in range(i + 3, min(i + LONGEST_WORD, n) + 1):
-            if rank := RANKS.get(low[i:end]):
-                cost[end] = min(cost[end], here + log10(2 * rank) + (value[i:end] != low[i:end]) * 0.3)
+        if low[i] in INITIALS:
+            for end in range(i + 3, min(i + LONGEST_WORD, n) + 1):
+                if rank := RANKS.get(low[i:end]):
+                    cost[end] = min(cost[end], here + log10(2 * rank) + (value[i:end] != low[i:end]) * 0.3)
         if (i == 0 or not value[i - 1].isalpha()) and (m := WORDLIKE.match(value, i)) and _wordlike(m[0]):
             cost[m.end()] = min(cost[m.end()], here + DICTIONARY)
-        if m := DATE.match(value, i):
+        if value[i].isdecimal() and (m := DATE.match(value, i)):
             cost[m.end()] = min(cost[m.end()], here + (2.1 if len(m[0]) == 4 else 4.6))
-        if m := REPEAT.match(value, i):
-            cost[m.end()] = min(cost[m.end()], here + sum(map(_single, m[1])) + log10(len(m[0]) // len(m[1])))
-        if i == 0 or value[i] != value[i - 1]:
-            end = i + 1
-            while end < n and low[end - 1] + low[end] in NEXT:
-                end += 1
-            if end - i >= 3:
-                cost[end] = min(cost[end], here + log10(40 * (end - i)))
+        unit, times = repeats[i]
+        if times:
+            end = i + unit * times
+            cost[end] = min(cost[end], here + sum(map(_single, value[i : i + unit])) + log10(times))
+        if (i == 0 or value[i] != value[i - 1]) and (end := walks[i]) - i >= 3:
+            cost[end] = min(cost[end], here + log10(40 * (end - i)))
     return cost[n]
 
 

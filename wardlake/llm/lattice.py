@@ -5,9 +5,10 @@ sum over all of them of the product of the pieces' probabilities, which the
 forward recursion finds in one pass.  Pieces never span two words, so a text's
 probability is the product over its words and its end.
 
-That marginal is also the prior of a word model learned from the corpus: a word
-seen c times among N has probability (c + V * marginal) / (N + V), with V
-distinct words.  Frequent words follow the corpus, and unseen ones the lattice.
+The corpus adds two more scores.  One smooths word counts alone.  The other takes
+the marginal as the prior of a word model: a word seen c times among N has
+probability (c + V * marginal) / (N + V), with V distinct words.  Frequent words
+follow the corpus, and unseen ones the lattice.
 
 The corpus is read in blocks of documents.  Each distinct word of a block is
 one row, so a word that every document holds is counted and looked up once a
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from wardlake.llm.text import as_bytes, slices
 from wardlake.session import run_folder
 
-# Text that one task holds at a time, in bytes; a longer document is a block of its own.
-BLOCK_BYTES = 16 << 20
+# Text of a block on average, in bytes; documents are dealt to blocks by hash.
+BLOCK_BYTES = 8 << 20
 WORD_START = "▁"
 # The token that ends every text; no word holds a space.
 END = b" "
@@ -98,16 +99,17 @@ def _block_words(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def score(documents: DataFrame, learn: Column, pieces: Pieces, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Score every document by a model learned from those where ``learn`` is true.
+    """The marginal probability of every document, beside what a model learned where ``learn`` is true says.
 
     Returns the key, ``learn``, n_tokens, n_known, train_tokens, base_score
-    (smoothed word counts alone), score, and lattice_score (pieces alone), all
-    scores as logarithms to base 10.
+    (smoothed word counts alone), score (the lattice's marginal), and
+    corpus_score (counts with the marginal as prior), all scores as logarithms
+    to base 10.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"), as_bytes(text).alias("data"))
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("key", F.octet_length("data")), F.lit(size // block_bytes + 1)).cast("int"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "data"), F.lit(size // block_bytes + 1)).cast("int"))
 
     @F.pandas_udf("double")
     def marginal(column: pd.Series) -> pd.Series:
@@ -131,11 +133,11 @@ def score(documents: DataFrame, learn: Column, pieces: Pieces, key: str = "doc_i
         out = []
         for data in block["data"]:
             at = np.fromiter(map(place, [*words(data), END]), np.int64)
-            out.append((len(at), int((n[at] > 0).sum()), tokens, base[at].sum(), mixed[at].sum(), lattice[at].sum() / LN10))
-        scores = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score"])
+            out.append((len(at), int((n[at] > 0).sum()), tokens, base[at].sum(), lattice[at].sum() / LN10, mixed[at].sum()))
+        scores = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score", "corpus_score"])
         return pd.concat([block[["key", "learn"]].reset_index(drop=True), scores], axis=1)
 
     kind = documents.select(key).schema[0].dataType.simpleString()
-    shape = f"key {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, lattice_score double"
+    shape = f"key {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, corpus_score double"
     lookups = vocabulary.select(F.explode("blocks").alias("block"), "word", "n", "marginal")
     return rows.groupBy("block").cogroup(lookups.groupBy("block")).applyInPandas(score_block, shape).withColumnRenamed("key", key)

@@ -213,8 +213,11 @@ def _postings(rows: DataFrame, sketch: np.ndarray) -> DataFrame:
 
 
 def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key may be among the wanted ones, by a filter of fixed size."""
-    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS)).alias("place")
+    """The rows whose key may be among the wanted ones, by a filter of fixed size.
+
+    Spark itself looks the bits up, so that a task that reads texts needs one Python process only.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = np.zeros(FILTER_BITS, bool)
@@ -222,15 +225,12 @@ def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             marks[batch["place"].to_numpy()] = True
         yield pd.DataFrame({"marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
-    parts = wanted.select(place).coalesce(8).mapInPandas(mark, "marks binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
+    parts = wanted.select(place.alias("place")).coalesce(8).mapInPandas(mark, "marks binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
     marks = parts.treeAggregate(np.zeros(FILTER_BITS // 8, np.uint8), lambda x, y: x | y, lambda x, y: x | y)
 
-    @F.pandas_udf("boolean")
-    def marked(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((marks[at >> 3] >> (at & 7) & 1).astype(bool))
-
-    return rows.where(marked(place))
+    table = rows.sparkSession.createDataFrame(pd.DataFrame({"marks": [marks.view(np.int64)]}), "marks array<long>")
+    bit = F.getbit(F.get("marks", (place / 64).cast("int")), (place % 64).cast("int"))
+    return rows.join(F.broadcast(table), bit == 1, "left_semi")
 
 
 def _sets(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline: each takes the documents so far and returns those it keeps, cleaned.
 
-All stages keep every column they are given.  An empty table stays empty.
+All stages keep every column they are given, whatever its name.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,6 +16,14 @@ from wardlake.session import run_folder
 from wardlake.sources.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or the first longer one that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a recognisable language: null texts and those without a letter go.
 
@@ -25,8 +33,8 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     model = language.train(docs.where(F.col("lang") != language.UNKNOWN))
     if not model.families.classes:
         return docs.where(language.has_letter("text"))
-    found = docs.withColumn("_found", language.language("text", model))
-    return found.where(F.col("_found.lang") != language.UNKNOWN).drop("_found")
+    found = unused(docs, "found")
+    return docs.withColumn(found, language.language("text", model)).where(F.col(found)["lang"] != language.UNKNOWN).drop(found)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,30 +43,32 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Each row counts for itself, also if it repeats an id.  Texts without words
     are in no group and all stay.
     """
-    folder = run_folder(spark, "numbered")
+    folder, row = run_folder(spark, "numbered"), unused(docs, "row")
     # Stored, since the numbers could differ each time the rows are read.
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = ngram_join.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    kept = groups.groupBy("component_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = ngram_join.near_duplicates(rows, row).join(rows.select(row, F.col("doc_id").alias("id")), row)
+    first = F.min(F.struct(F.col("id").isNull(), "id", F.col(row).alias("row"))).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    marked = decontamination.mark(docs, read_table(spark, root, "benchmark"), into="_hits")
-    return marked.where(F.size("_hits.spans") == 0).drop("_hits")
+    hits = unused(docs, "hits")
+    marked = decontamination.mark(docs, read_table(spark, root, "benchmark"), into=hits)
+    return marked.where(F.size(F.col(hits)["spans"]) == 0).drop(hits)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Mask every secret; ``n_chars`` follows the new text."""
-    clean = docs.withColumn("_clean", credentials.without_secrets("text"))
-    new = {"text": F.col("_clean"), "n_chars": F.length("_clean").cast("long")}
+    masked = unused(docs, "masked")
+    clean = docs.withColumn(masked, credentials.without_secrets("text"))
+    new = {"text": F.col(masked), "n_chars": F.length(masked).cast("long")}
     return clean.select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the token ids of every text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return docs.withColumn("token_ids", bpe.encode("text", ranks))
+    return docs.withColumn(unused(docs, "token_ids"), bpe.encode("text", ranks))
