@@ -228,7 +228,7 @@ def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     parts = wanted.select(place.alias("place")).coalesce(8).mapInPandas(mark, "marks binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
     marks = parts.treeAggregate(np.zeros(FILTER_BITS // 8, np.uint8), lambda x, y: x | y, lambda x, y: x | y)
 
-    table = rows.sparkSession.createDataFrame(pd.DataFrame({"marks": [marks.view(np.int64)]}), "marks array<long>")
+    table = rows.sparkSession.createDataFrame([(marks.view(np.int64).tolist(),)], "marks array<long>", verifySchema=False)
     bit = F.getbit(F.get("marks", (place / 64).cast("int")), (place % 64).cast("int"))
     return rows.join(F.broadcast(table), bit == 1, "left_semi")
 
