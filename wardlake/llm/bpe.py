@@ -1,12 +1,21 @@
 """Byte-level byte-pair encoding by tree reduction, and decoding.
 
-A text is split by the tokenizer's pattern; each match is encoded on its own.
-A long match is halved again and again, the halves are encoded, and two
-neighbours are joined by encoding a window around their border anew.  The
-window grows until its first and last token each form a stable pair with the
-token outside, that is, until the two encode to themselves side by side.  A
-sequence in which every adjacent pair is stable is the encoding of its text, so
-the tokens outside the window can't change.
+A text is cut in halves again and again, whatever stands at the cuts.  The leaves
+are encoded on their own: the tokenizer's pattern splits them into matches, and
+each match is merged into tokens.  Then neighbours are joined, level by level.
+
+A cut may have divided a match, or changed how the text beside it splits.  So a
+join splits and encodes a window around the border anew.  On the left, the window
+starts with the first match that more text could change.  On the right, it grows
+until one of its matches ends where a match of the right neighbour ends too: from
+there on both split alike, so all tokens outside the window stay.
+
+The same happens within a long match.  There the window grows until its first and
+last token each form a stable pair with the token outside, that is, until the two
+encode to themselves side by side.  A sequence in which every adjacent pair is
+stable is the encoding of its text.
+
+Decoding turns short runs of tokens into bytes and joins these up a tree as well.
 
 Defined results: a null or empty text has no tokens.  Null token lists decode
 to empty bytes.  Repeated rows encode alike.
@@ -16,8 +25,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -29,9 +38,14 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern always starts a new match at a single space between a non-space and a letter.
 BREAK = regex.compile(r"(?<=\S) (?=\p{L})")
+# Leaves of the tree over a text, in characters, and over a list of tokens.
+SPAN = 1024
+RUN = 512
+# What the pattern looks at from the start of a match on, at least, before it settles on it.
+AHEAD = 3
 # Matches of up to so many bytes are encoded directly.
 LEAF = 64
-# Characters that are split at once.
+# Characters that are held as matches at once.
 PIECE = 1 << 20
 # Texts whose ids are handed over together.
 ROWS = 500
@@ -63,11 +77,11 @@ class BytePairs(dict):
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
         done: list[list[bytes]] = [[] for _ in texts]
-        waiting: list[tuple[int, list[str]]] = []
+        waiting: list[tuple[int, list[list[str]]]] = []
         held = 0
         for i, text in enumerate(texts):
             for piece in pieces(text):
-                waiting.append((i, self.split(piece)))
+                waiting.append((i, [self.split(piece[at : at + SPAN]) for at in range(0, len(piece), SPAN)]))
                 held += len(piece)
                 if held >= PIECE:
                     self._finish(waiting, done)
@@ -75,10 +89,10 @@ class BytePairs(dict):
         self._finish(waiting, done)
         return [np.frombuffer(b"".join(parts), np.int32) for parts in done]
 
-    def _finish(self, waiting: list[tuple[int, list[str]]], done: list[list[bytes]]) -> None:
+    def _finish(self, waiting: list[tuple[int, list[list[str]]]], done: list[list[bytes]]) -> None:
         if len(self) > 200_000:
             self.clear()
-        new = set(chain.from_iterable(matches for _, matches in waiting)).difference(self)
+        new = set(chain.from_iterable(chain.from_iterable(leaves) for _, leaves in waiting)).difference(self)
         short = []
         for match in new:
             data = match.encode("utf-8", "surrogatepass")
@@ -92,12 +106,51 @@ class BytePairs(dict):
         for at in range(0, len(short), 4096):
             group = short[at : at + 4096]
             self.update(zip([g[1] for g in group], self.merge_all([g[2] for g in group]), strict=True))
-        for i, matches in waiting:
-            done[i].append(b"".join(map(self.__getitem__, matches)))
+        for i, leaves in waiting:
+            nodes = [(matches, list(map(self.__getitem__, matches))) for matches in leaves]
+            while len(nodes) > 1:
+                nodes = [self.beside(*nodes[k], *nodes[k + 1]) if k + 1 < len(nodes) else nodes[k] for k in range(0, len(nodes), 2)]
+            done[i] += [b"".join(ids) for _, ids in nodes]
         for match in new:
             if len(match) > LEAF:
                 del self[match]
 
+    def beside(self, left: list[str], left_ids: list[bytes], right: list[str], right_ids: list[bytes]) -> tuple[list[str], list[bytes]]:
+        """The matches, and the ids of each, of two neighbours as one text."""
+        i, open_text = len(left) - 1, left[-1]
+        while i and len(open_text) + len(left[i - 1]) < AHEAD:
+            i -= 1
+            open_text = left[i] + open_text
+        size = 2
+        while True:
+            window = open_text + "".join(right[:size])
+            matches = self.split(window)
+            ends = dict(zip(accumulate(map(len, right[:size]), initial=len(open_text)), range(size + 1)))
+            start = 0
+            for n, match in enumerate(matches, 1):
+                end = start + len(match)
+                # Matches are settled if the window goes on behind them, or nothing follows it.
+                settled = end < len(window) and start + AHEAD <= len(window) or size >= len(right)
+                if settled and end in ends:
+                    j = ends[end]
+                    ids = [self._border(m, left, left_ids, right, right_ids) for m in matches[:n]]
+                    return left[:i] + matches[:n] + right[j:], left_ids[:i] + ids + right_ids[j:]
+                start = end
+            size *= 2
+
+    def _border(self, match: str, left: list[str], left_ids: list[bytes], right: list[str], right_ids: list[bytes]) -> bytes:
+        """The ids of a match at the border of two neighbours."""
+        if match in self:
+            return self[match]
+        data = match.encode("utf-8", "surrogatepass")
+        if len(data) <= LEAF:
+            found = self[match] = np.array(self.merge(data), np.int32).tobytes()
+            return found
+        if len(match) == len(left[-1]) + len(right[0]) and match.startswith(left[-1]) and match.endswith(right[0]):
+            halves = (np.frombuffer(ids, np.int32).tolist() for ids in (left_ids[-1], right_ids[0]))
+            return np.array(self.join(*halves), np.int32).tobytes()
+        return np.array(self.reduce(data), np.int32).tobytes()
+
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The token that each pair of tokens merges to, or NONE."""
         pair = a << 32 | b
@@ -198,6 +251,14 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[start:]
 
 
+def joined(ids: list[int], tokens: Callable[[int], bytes]) -> bytes:
+    """The bytes of a list of tokens: those of its halves, side by side."""
+    if len(ids) <= RUN:
+        return b"".join(map(tokens, ids))
+    half = len(ids) // 2
+    return joined(ids[:half], tokens) + joined(ids[half:], tokens)
+
+
 def encode(text: Column | str, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
     """A column with the token ids of each whole text."""
     @F.pandas_udf("array<int>")
@@ -217,6 +278,6 @@ def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
         tokens = {rank: token for token, rank in ranks.items()}.__getitem__
         for batch in lists:
             for start in range(0, len(batch), ROWS):
-                yield batch[start : start + ROWS].map(lambda x: b"" if x is None else b"".join(map(tokens, x.tolist())))
+                yield batch[start : start + ROWS].map(lambda x: b"" if x is None else joined(x.tolist(), tokens))
 
     return data(ids)
