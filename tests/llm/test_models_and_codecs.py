@@ -4,6 +4,8 @@ import hashlib
 import math
 import os
 import random
+import time
+import re
 from itertools import combinations
 
 import pytest
@@ -39,9 +41,11 @@ def test_an_empty_archive(spark):
     assert warc.read_archive(spark, folder).collect() == []
 
 
-def test_encoding_equals_the_library(ranks, monkeypatch):
+@pytest.mark.parametrize("span", [1, 3, 16])
+def test_encoding_equals_the_library(ranks, monkeypatch, span):
     monkeypatch.setattr(bpe, "LEAF", 8)  # most matches are joined from halves
     monkeypatch.setattr(bpe, "PIECE", 50)
+    monkeypatch.setattr(bpe, "SPAN", span)
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(4)
     texts = ["", "a" * 999, " " * 500, "<|endoftext|>", "it's 'RE\n\n  x", "   é\U0001f600" * 9]
@@ -76,6 +80,52 @@ def test_secrets_after_prefixed_names_and_in_aligned_lines(before):
     assert credentials.redact(f"{before}{value}") == f"{before}[secret]"
 
 
+def test_ordinary_text_is_joined_from_its_parts(ranks, monkeypatch):
+    joins, beside = [], bpe.BytePairs.beside
+    monkeypatch.setattr(bpe.BytePairs, "beside", lambda self, *sides: joins.append(1) or beside(self, *sides))
+    text = "It wasn't a long text, but longer than one leaf. " * 100
+    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert bpe.BytePairs(ranks).encode([text])[0].tolist() == library.encode_ordinary(text)
+    assert len(joins) == len(text) // bpe.SPAN
+
+
+def piece_cost(value, a, b):
+    """The price of value[a:b] as one piece, each kind tried on its own."""
+    piece, low, prices = value[a:b], value[a:b].lower(), [math.inf]
+    if b - a == 1:
+        prices.append(credentials._single(piece))
+    if b - a > 2 and low in credentials.RANKS:
+        prices.append(math.log10(2 * credentials.RANKS[low]) + (piece != low) * 0.3)
+    if (not a or not value[a - 1].isalpha()) and (m := credentials.WORDLIKE.match(value, a)) and m.end() == b and credentials._wordlike(piece):
+        prices.append(credentials.DICTIONARY)
+    if (m := credentials.DATE.match(value, a)) and m.end() == b:
+        prices.append(2.1 if b - a == 4 else 4.6)
+    if (m := re.compile(r"(.{1,4}?)\1+", re.DOTALL).match(value, a)) and m.end() == b:
+        prices.append(sum(map(credentials._single, m[1])) + math.log10((b - a) // len(m[1])))
+    walk = all(value[i : i + 2].lower() in credentials.NEXT for i in range(a, b - 1))
+    whole = b == len(value) or value[b - 1 : b + 1].lower() not in credentials.NEXT
+    if b - a > 2 and walk and whole and (not a or value[a] != value[a - 1]):
+        prices.append(math.log10(40 * (b - a)))
+    return min(prices)
+
+
+def test_guess_cost_equals_the_cheapest_of_all_cuts():
+    rng = random.Random(8)
+    values = ["".join(rng.choices(["qwe", "a", "ab", "Pass", "user", "12", "2024", "!", "é"], k=rng.randint(1, 4)))[:10] for _ in range(120)]
+    for value in values:
+        inner = range(1, len(value))
+        cuts = ((0, *c, len(value)) for n in range(len(value)) for c in combinations(inner, n))
+        cheapest = min(sum(piece_cost(value, a, b) for a, b in zip(c, c[1:])) for c in cuts)
+        assert credentials.guesses(value) == pytest.approx(cheapest), value
+
+
+def test_long_values_take_time_in_proportion():
+    for value in ("qw" * 50_000, "a" * 100_000, "Aa" * 50_000):
+        began = time.process_time()
+        credentials.guesses(value)
+        assert time.process_time() - began < 5  # seconds; a quadratic scan takes minutes
+
+
 def test_guess_cost_takes_the_cheapest_cut():
     cost = credentials.guesses
     assert cost("password") < cost("qwertyuiop") < cost("xkqvzjwpmf")
@@ -165,7 +215,9 @@ def test_document_scores(spark):
         tokens = [*(dict(texts)[r["doc_id"]] or "").lower().split(), " "]
         base = sum(math.log10((counts.get(t, 0) + 0.5) / (n + 0.5 * (v + 1))) for t in tokens)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(t in counts for t in tokens), n)
-        assert r["base_score"] == pytest.approx(base) and r["score"] < 0 and r["corpus_score"] < 0
+        assert r["base_score"] == pytest.approx(base) and r["corpus_score"] < 0
+        marginal = sum(pieces.end if t == " " else pieces.marginal(t) for t in tokens)
+        assert r["score"] == pytest.approx(marginal / math.log(10))
     assert len(rows) == 5
     assert lattice.score(docs.limit(0), docs["doc_id"] < 4, pieces).collect() == []
 
