@@ -1,6 +1,12 @@
+import os
+import subprocess
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from wardlake.operators.paging import SortSpec, page
+from wardlake.operators.stats import spearman_summary
 from wardlake.operators.tiers import attach_tier
 from wardlake.operators.topk import top_k_per_group
 from wardlake.plans import warehouse as wh
@@ -39,3 +45,20 @@ def test_mart_runs_no_python_over_rows(spark, sf001):
     mart = wh.build_mart(RawTables.load(spark, sf001), ranks=False)
     text = plan_of(mart)
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_reporting_windows_are_filtered_by_the_parquet_scan(spark, sf001):
+    readings = wh.stage_for_years(RawTables.load(spark, sf001), [2026]).readings
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    try:
+        spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+        scan = next(line for line in readings._jdf.queryExecution().toString().splitlines() if "PushedFilters" in line)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    assert "EqualTo(start_date,01/01/2024)" in scan and "EqualTo(end_date,12/31/2024)" in scan
+
+
+def test_p_values_need_no_installed_package():
+    code = "import pickle, sys; print(pickle.loads(sys.stdin.buffer.read())(10, 0.5)[1])"
+    done = subprocess.run([sys.executable, "-I", "-c", code], input=cloudpickle.dumps(spearman_summary), capture_output=True, cwd=os.sep, check=True)
+    assert float(done.stdout) == spearman_summary(10, 0.5)[1]

@@ -26,7 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import parse_us_date
 from wardlake.functions.keys import surrogate_key
 from wardlake.operators.ranks import percent_rank_nulls_last
 from wardlake.operators.reshape import pivot_max, unpivot_columns
@@ -159,13 +158,14 @@ def checked_lookups(raw: RawTables) -> RawTables:
 def _window_filter(windows: DataFrame) -> Column:
     """A predicate on raw reading rows keeping those whose dates match one of ``windows``.
 
-    The window list is a handful of rows of a fixed lookup.
+    The window list is a handful of rows of a fixed lookup.  A date has one
+    spelling in the export, so the text itself is compared, which lets Parquet
+    skip row groups of other windows.
     """
-    start, end = parse_us_date("start_date"), parse_us_date("end_date")
-    pairs = {(r["_start"], r["_end"]) for r in windows.select("_start", "_end").collect()}
+    pairs = {(r["_start"], r["_end"]) for r in windows.select("_start", "_end").where("_start is not null and _end is not null").collect()}
     cond = F.lit(False)
-    for s, e in sorted(pairs):
-        cond = cond | ((start == F.lit(s)) & (end == F.lit(e)))
+    for start, end in sorted(pairs):
+        cond = cond | ((F.col("start_date") == f"{start:%m/%d/%Y}") & (F.col("end_date") == f"{end:%m/%d/%Y}"))
     return cond
 
 
