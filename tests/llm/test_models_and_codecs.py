@@ -8,6 +8,7 @@ import time
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -155,6 +156,33 @@ def test_toxicity_on_held_out_rows(spark):
     assert 0 <= model.scores([toxicity.terms(b"", toxicity.TermBuckets())])[0] < 0.5
 
 
+@pytest.mark.parametrize("is_toxic", [lambda a, b: a and b, lambda a, b: a != b], ids=["both words", "one of two words"])
+def test_words_that_matter_only_together(spark, is_toxic):
+    """Made-up texts in which neither of two words tells anything alone, or not enough."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(6000):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        words = [f"w{rng.randrange(300)}" for _ in range(15)] + ["those"] * a + ["vermin"] * b
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(is_toxic(a, b))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic").where("doc_id < 5000"))
+    found = {r[0]: r[1] for r in docs.where("doc_id >= 5000").select("doc_id", toxicity.toxicity("text", model)).collect()}
+    assert sum((found[i] >= 0.5) == bool(bad) for i, _, bad in rows[5000:]) >= 980
+
+
+def test_margins_equal_a_sum_over_all_pairs():
+    rng = np.random.default_rng(3)
+    n = toxicity.BUCKETS + 1
+    weights, vectors = rng.normal(size=n), rng.normal(size=(n, toxicity.FACTORS))
+    weights[-1], vectors[-1] = 0, 0
+    rows = [np.array([], np.int32), np.array([4], np.int32), np.array([1, 5, 9, 77, 1000], np.int32)]
+    found = toxicity.FactorizationMachine(0.3, weights, vectors).margins(rows)
+    for row, margin in zip(rows, found, strict=True):
+        assert margin == pytest.approx(0.3 + weights[row].sum() + sum(vectors[i] @ vectors[j] for i, j in combinations(row.tolist(), 2)))
+
+
 def test_quality_on_held_out_rows(spark):
     docs, rows = labelled(spark)
     model = quality.train(docs.drop("quality"), docs.select("doc_id", "quality").where("doc_id < 300"))

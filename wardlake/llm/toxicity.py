@@ -5,7 +5,10 @@ weight for every pair of terms as the inner product of two short vectors, so
 an insult beside a group mention can weigh more than the two apart.
 
 The model is fitted on a bounded sample of labelled documents and then scores
-whole texts in every task.
+whole texts in every task.  The weights of single terms are fitted first, those
+of terms that say little about the label under a stronger penalty.  The vectors
+then learn what single terms leave unexplained.  Every term that enough
+documents hold has a vector, also one that says nothing alone.
 
 Defined results: a null text scores as an empty one, which gets the model's
 base rate.  With no labelled row, or labels of one class only, every text gets
@@ -32,9 +35,8 @@ FACTORS = 4
 TRAINING_ROWS = 10_000
 # A term counts only if this many fitted documents hold it.
 MIN_DOCUMENTS = 5
-# Of those, the model keeps so many that tell the classes apart best, each beyond this chi-squared value.
-TERMS = 2_000
-MIN_CHI = 12.0
+# Chi-squared value at which a term's own weight is held back by half; below it by more, but never wholly.
+HALF_CHI = 50.0
 # Lengths, in bytes, of the word beginnings that count as terms of their own.
 STEMS = (4, 6)
 
@@ -98,60 +100,69 @@ def _margin_parts(flat, starts, weights, vectors):
     return np.add.reduceat(weights[flat], starts) + 0.5 * ((sums * sums).sum(axis=1) - squares), sums, rows
 
 
-def _telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The buckets whose presence says most about the label, by the chi-squared statistic."""
-    held, own = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for row, label in zip(rows, labels, strict=True):  # a row's buckets are distinct
-        held[row] += 1
-        own[row] += label
-    n = len(rows)
+def _trust(rows: list[np.ndarray], labels: np.ndarray, n: int) -> np.ndarray:
+    """How freely each term's own weight may grow, 0 to 1, by the chi-squared statistic of its presence."""
+    held = np.bincount(np.concatenate(rows), minlength=n)
+    own = np.bincount(np.concatenate(rows), np.repeat(labels, list(map(len, rows))), n)
     expected = held * labels.mean()
-    gap = own - expected
-    chi = gap**2 * n / np.maximum(expected * (1 - labels.mean()) * (n - held), 1e-9)
-    chi[held < MIN_DOCUMENTS] = 0
-    best = np.argsort(-chi, kind="stable")[:TERMS]
-    return np.sort(best[chi[best] > MIN_CHI])
+    chi = (own - expected) ** 2 * len(rows) / np.maximum(expected * (1 - labels.mean()) * (len(rows) - held), 1e-9)
+    return chi / (chi + HALF_CHI)
+
+
+class _Steps:
+    """AdaGrad: parameters that move less the more they have moved."""
+
+    def __init__(self, start: np.ndarray, rate: float):
+        self.now, self.rate, self.seen = start, rate, np.full_like(start, 1e-2)
+
+    def take(self, slope: np.ndarray) -> None:
+        self.seen += slope**2
+        self.now -= self.rate * slope / np.sqrt(self.seen)
 
 
 def fit(
-    rows: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.2, penalty: float = 1e-4, seed: int = 7
+    rows: list[np.ndarray], labels: np.ndarray, linear_passes: int = 40, passes: int = 12, batch: int = 256, rate: float = 0.2, penalty: float = 1e-5, pair_penalty: float = 1e-3, seed: int = 7
 ) -> FactorizationMachine:
-    """Fit by AdaGrad on the logistic loss; ``labels`` holds 0 and 1."""
+    """Fit on the logistic loss, ``linear_passes`` without pairs and then ``passes`` with them; ``labels`` holds 0 and 1."""
     rng = np.random.default_rng(seed)
     base = (labels.sum() + 0.5) / (len(labels) + 1)
-    weights = np.zeros(BUCKETS + 1)
-    vectors = np.zeros((BUCKETS + 1, FACTORS))
-    model = FactorizationMachine(float(np.log(base / (1 - base))), weights, vectors)
+    model = FactorizationMachine(float(np.log(base / (1 - base))), np.zeros(BUCKETS + 1), np.zeros((BUCKETS + 1, FACTORS)))
     if len(set(labels.tolist())) < 2:
         return model
-    held = _telling(rows, labels)
-    place = np.full(BUCKETS + 1, -1)
-    place[held], place[BUCKETS] = np.arange(len(held)), len(held)
-    rows = [np.append((own := place[r])[own >= 0], len(held)) for r in rows]
-    n = len(held) + 1
-    w, v = np.zeros(n), rng.normal(0, 0.01, (n, FACTORS))
-    v[-1] = 0
-    seen_w, seen_v, seen_b = np.full(n, 1e-2), np.full((n, FACTORS), 1e-2), 1e-2
-    for _ in range(epochs):
+    held = np.flatnonzero(np.bincount(np.concatenate(rows), minlength=BUCKETS) >= MIN_DOCUMENTS)
+    none = len(held)  # a last term without weight keeps empty rows in place
+    place = np.full(BUCKETS, -1)
+    place[held] = np.arange(none)
+    rows = [np.append((own := place[r])[own >= 0], none) for r in rows]
+    trust = _trust(rows, labels, none + 1)
+    trust[none] = 0
+    start = rng.normal(0, 0.01, (none + 1, FACTORS))
+    start[none] = 0
+    bias, weights, vectors = _Steps(np.array([model.bias]), rate), _Steps(np.zeros(none + 1), rate), _Steps(start, rate)
+    for turn in range(linear_passes + passes):
         order = rng.permutation(len(rows))
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
             lengths = np.array([len(rows[i]) for i in chosen])
             flat, starts = np.concatenate([rows[i] for i in chosen]), np.cumsum([0, *lengths[:-1]])
-            margin, sums, own = _margin_parts(flat, starts, w, v)
-            error = 1 / (1 + np.exp(-np.clip(model.bias + margin, -30, 30))) - labels[chosen]
+            if turn < linear_passes:
+                margin = np.add.reduceat((weights.now * trust)[flat], starts)
+            else:
+                margin, sums, own = _margin_parts(flat, starts, weights.now * trust, vectors.now)
+            error = 1 / (1 + np.exp(-np.clip(bias.now + margin, -30, 30))) - labels[chosen]
             each = np.repeat(error, lengths)
-            step_w = np.bincount(flat, each, n) + penalty * len(chosen) * w
-            pulls = each[:, None] * (np.repeat(sums, lengths, axis=0) - own)
-            step_v = np.stack([np.bincount(flat, pulls[:, k], n) for k in range(FACTORS)], axis=1) + penalty * len(chosen) * v
-            step_w[-1], step_v[-1] = 0, 0
-            seen_w += step_w**2
-            seen_v += step_v**2
-            w -= rate * step_w / np.sqrt(seen_w)
-            v -= rate * step_v / np.sqrt(seen_v)
-            seen_b += error.sum() ** 2
-            model.bias -= rate * error.sum() / np.sqrt(seen_b)
-    weights[held], vectors[held] = w[:-1], v[:-1]
+            if turn >= linear_passes:
+                pulls = each[:, None] * (np.repeat(sums, lengths, axis=0) - own)
+                vectors.take(np.stack([np.bincount(flat, pulls[:, k], none + 1) for k in range(FACTORS)], axis=1))
+                # Short vectors shrink to nothing, so that pairs without evidence add no noise.
+                size = np.maximum(np.sqrt((vectors.now**2).sum(axis=1, keepdims=True)), 1e-12)
+                shrink = rate * pair_penalty * len(chosen) * (1 / np.sqrt(vectors.seen)).mean(axis=1, keepdims=True)
+                vectors.now *= np.maximum(0, 1 - shrink / size)
+                vectors.now[none] = 0
+            weights.take(np.bincount(flat, each, none + 1) * trust + penalty * len(chosen) * weights.now)
+            bias.take(np.array([error.sum()]))
+    model.bias = float(bias.now[0])
+    model.weights[held], model.vectors[held] = (weights.now * trust)[:none], vectors.now[:none]
     return model
 
 
@@ -174,8 +185,8 @@ def toxicity(text: Column | str, model: FactorizationMachine) -> Column:
     """A column with the probability, 0 to 1, that each whole text is toxic."""
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        buckets = TermBuckets(model.weights != 0)
+        buckets = TermBuckets((model.weights != 0) | model.vectors.any(axis=1))
         for batch in texts:
-            yield pd.Series(np.concatenate([model.scores([terms(x, buckets) for x in batch[i : i + 256]]) for i in range(0, len(batch), 256)] or [np.zeros(0)]))
+            yield pd.Series([model.scores([terms(data, buckets)])[0] for data in batch], dtype=float)
 
     return score(as_bytes(text))
