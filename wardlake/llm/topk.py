@@ -9,8 +9,9 @@ rows are found from the most significant slice downward: while more rows than
 asked for have the digit set, the others drop out.  The rows that tie at the
 border are resolved by their ids.
 
-Rows are indexed in blocks, and queries are searched in blocks; the best rows
-of each block are merged.
+Rows are indexed where they are read and the index is stored, in blocks of
+bounded size.  Queries are searched in blocks too: each is sent to the tasks,
+which go through the stored index and keep a query's best rows so far.
 
 Defined results: vectors that are null, empty, or hold a null or non-finite
 component take no part, nor do those whose length differs from the query's.  A
@@ -28,10 +29,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.llm.text import small_batches
+from wardlake.session import run_folder
+
 SCALE = 256
-# Rows whose bitmaps are built together, and queries that are searched together.
+# Rows whose bitmaps are built together, and queries that are sent to the tasks together, at most.
 BLOCK_ROWS = 1 << 16
-BLOCK_QUERIES = 1 << 10
+BLOCK_QUERIES = 1 << 16
+# Components that a block of either kind holds, about: long vectors make blocks of fewer rows.
+BLOCK_VALUES = 1 << 22
+STORED = "width int, ids binary, low binary, digits binary, slices binary"
 
 
 class BitSlicedIndex:
@@ -50,6 +57,21 @@ class BitSlicedIndex:
             digits = int(column.max()).bit_length()
             self.slices.append([self._pack((column >> d) & 1) for d in range(digits)])
 
+    def stored(self) -> tuple[int, bytes, bytes, bytes, bytes]:
+        """The index as a row of ``STORED``."""
+        digits = np.array([len(own) for own in self.slices], np.int64)
+        bitmaps = b"".join(bitmap.tobytes() for own in self.slices for bitmap in own)
+        return len(self.low), self.ids.tobytes(), self.low.tobytes(), digits.tobytes(), bitmaps
+
+    @classmethod
+    def restored(cls, ids: bytes, low: bytes, digits: bytes, slices: bytes) -> BitSlicedIndex:
+        index = cls.__new__(cls)
+        index.ids, index.low = np.frombuffer(ids, np.int64), np.frombuffer(low, np.int64)
+        index.rows = len(index.ids)
+        bitmaps = iter(np.frombuffer(slices, np.uint64).reshape(-1, -(-index.rows // 64)))
+        index.slices = [[next(bitmaps) for _ in range(n)] for n in np.frombuffer(digits, np.int64)]
+        return index
+
     def _pack(self, bits: np.ndarray) -> np.ndarray:
         packed = np.packbits(bits.astype(np.uint8), bitorder="little")
         return np.pad(packed, (0, -len(packed) % 8)).view(np.uint64)
@@ -124,36 +146,77 @@ def whole_numbers(vector: str, scale: int = SCALE) -> Column:
     return F.when(finite & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
-def _matrix(values: pd.Series) -> np.ndarray:
-    return np.stack(values.to_numpy()).astype(np.int64)
+def _by_width(table: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Ids and components of the vectors of each length."""
+    for width, own in table.groupby(table["values"].map(len)):
+        yield width, own["id"].to_numpy(np.int64), np.stack(own["values"].to_numpy()).astype(np.int64)
+
+
+def _indexed(batches: Iterator[pd.DataFrame], block_rows: int) -> Iterator[pd.DataFrame]:
+    """Index the rows of one task, in blocks of one vector length each."""
+    waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+
+    def finished(width: int) -> Iterator[pd.DataFrame]:
+        ids, values = map(np.concatenate, zip(*waiting.pop(width), strict=True))
+        n = -(-len(ids) // block_rows)
+        for own, part in zip(np.array_split(ids, n), np.array_split(values, n), strict=True):
+            yield pd.DataFrame([BitSlicedIndex(own, part).stored()], columns=["width", "ids", "low", "digits", "slices"])
+
+    for batch in batches:
+        for width, ids, values in _by_width(batch):
+            waiting[width].append((ids, values))
+            if sum(len(i) for i, _ in waiting[width]) >= block_rows:
+                yield from finished(width)
+        if sum(v.size for own in waiting.values() for _, v in own) >= BLOCK_VALUES:
+            for width in list(waiting):
+                yield from finished(width)
+    for width in list(waiting):
+        yield from finished(width)
+
+
+def _best(blocks: Iterator[pd.DataFrame], sought: dict[int, tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[pd.DataFrame]:
+    """The k best rows of one task's index blocks for every query."""
+    best: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    for batch in blocks:
+        for width, *block in batch.itertuples(index=False):
+            if width not in sought:
+                continue
+            index = BitSlicedIndex.restored(*block)
+            for at, (own, query) in enumerate(zip(*sought[width], strict=True)):
+                ids, scores = index.top(query, k, own)
+                if (width, at) in best:
+                    ids, scores = (np.concatenate(both) for both in zip(best[width, at], (ids, scores), strict=True))
+                    first = np.lexsort((ids, -scores))[:k]
+                    ids, scores = ids[first], scores[first]
+                best[width, at] = ids, scores
+    for (width, at), (ids, scores) in best.items():
+        yield pd.DataFrame({"query_id": sought[width][0][at], "vec_id": ids, "score": scores})
 
 
 def top_k(
     rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 5, block_rows: int = BLOCK_ROWS, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
     """The k best rows for every query: query_id, rank, vec_id and score."""
+    spark = rows.sparkSession
+
     def prepared(table: DataFrame) -> DataFrame:
         found = table.select(F.col(key).cast("long").alias("id"), whole_numbers(vector).alias("values"))
-        return found.where(F.col("id").isNotNull() & F.col("values").isNotNull()).withColumn("width", F.size("values"))
-
-    base, asked = prepared(rows), prepared(queries)
-    n_blocks = max(1, -(-base.count() // block_rows))
-    n_asked = max(1, -(-asked.count() // block_queries))
-    block, part = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"), F.pmod(F.xxhash64("id"), F.lit(n_asked)).cast("int")
-    # Every block of queries goes to every block of rows.
-    stored = base.select("id", "values", "width", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1))).alias("part"))
-    sought = asked.select("id", "values", "width", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"), part.alias("part"))
-
-    def search(stored: pd.DataFrame, sought: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(stored) and len(sought):
-            index = BitSlicedIndex(stored["id"].to_numpy(), _matrix(stored["values"]))
-            for own, query in zip(sought["id"].tolist(), _matrix(sought["values"]), strict=True):
-                ids, scores = index.top(query, k, own)
-                found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-
-    keys = ["width", "block", "part"]
-    best = stored.groupBy(*keys).cogroup(sought.distinct().groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
+        return found.where(F.col("id").isNotNull() & F.col("values").isNotNull())
+
+    folder = run_folder(spark, "vectors")
+    prepared(rows).mapInPandas(lambda batches: _indexed(batches, block_rows), STORED).write.option("maxRecordsPerFile", 4).parquet(f"{folder}/index")
+    index = spark.read.schema(STORED).parquet(f"{folder}/index")
+
+    prepared(queries).distinct().write.parquet(f"{folder}/queries")
+    asked = spark.read.schema("id long, values array<long>").parquet(f"{folder}/queries")
+    n, size = asked.agg(F.count("*"), F.coalesce(F.sum(F.size("values")), F.lit(0))).first()
+    n_blocks = max(1, -(-n // block_queries), -(-size // BLOCK_VALUES))
+    found = "query_id long, vec_id long, score long"
+    for block in range(n_blocks):
+        own = asked.where(F.pmod(F.xxhash64("id", "values"), F.lit(n_blocks)) == block).toPandas()
+        sought = {width: (ids, values) for width, ids, values in _by_width(own)}
+        with small_batches(spark):
+            index.mapInPandas(lambda blocks, sought=sought: _best(blocks, sought, k), found).write.mode("append").parquet(f"{folder}/found")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = spark.read.schema(found).parquet(f"{folder}/found")
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
