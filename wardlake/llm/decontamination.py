@@ -10,8 +10,9 @@ compare directly.
 Words are runs of ASCII letters and digits and of any non-ASCII characters,
 with A-Z in lower case.  Items of fewer words are one pattern as a whole.
 
-Benchmarks of any size are searched in blocks of patterns of bounded size, one
-after the other, over all documents.
+The patterns are cut and freed of repeats by Spark.  Benchmarks of any size are
+then searched in blocks of patterns of bounded size, one after the other, over
+all documents; only one block at a time is fetched.
 
 Defined results: null and empty texts hold no words and no hits.  Items without
 words are never found.  An item that comes twice counts once; one with a null
@@ -31,7 +32,7 @@ from wardlake.llm.text import ALNUM, as_bytes, slices
 from wardlake.session import run_folder
 
 WINDOW = 10
-# Patterns that one pass over the documents searches for, at most.  Each takes about a kilobyte in a task.
+# Patterns that one pass over the documents searches for, about.  Each takes about a kilobyte in a task.
 BLOCK_PATTERNS = 50_000
 
 
@@ -109,18 +110,30 @@ def scan(data: bytes, tables: list[Patterns]) -> tuple[int, list[tuple[int, int]
     return total, merged, sorted(items)
 
 
+def patterns(benchmark: DataFrame, item: str, text: str, window: int) -> DataFrame:
+    """The distinct patterns of each item: its id and the words, joined by spaces."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, data in zip(batch["item"], batch["data"], strict=True):
+                own = words(data)
+                starts = range(max(len(own) - window, 0) + 1 if own else 0)
+                for first in range(0, len(starts), 10_000):
+                    yield pd.DataFrame({"item": name, "pattern": [b" ".join(own[i : i + window]) for i in starts[first : first + 10_000]]})
+
+    return benchmark.select(F.col(item).cast("string").alias("item"), as_bytes(text).alias("data")).mapInPandas(cut, "item string, pattern binary").distinct()
+
+
 def pattern_blocks(benchmark: DataFrame, item: str, text: str, window: int, size: int) -> Iterator[list[tuple[str | None, tuple[bytes, ...]]]]:
-    """The benchmark's patterns, ``size`` at a time."""
-    block: list[tuple[str | None, tuple[bytes, ...]]] = []
-    for row in benchmark.select(F.col(item).cast("string").alias("item"), as_bytes(text).alias("data")).toLocalIterator():
-        own = words(bytes(row["data"]))
-        for start in range(max(len(own) - window, 0) + 1 if own else 0):
-            block.append((row["item"], tuple(own[start : start + window])))
-            if len(block) >= size:
-                yield block
-                block = []
-    if block:
-        yield block
+    """The benchmark's patterns, about ``size`` at a time."""
+    spark = benchmark.sparkSession
+    folder = run_folder(spark, "patterns")
+    patterns(benchmark, item, text, window).write.parquet(folder)
+    stored = spark.read.schema("item string, pattern binary").parquet(folder)
+    n = -(-stored.count() // size)
+    for block in range(n):
+        own = stored.where(F.pmod(F.xxhash64("item", "pattern"), F.lit(n)) == block)
+        yield [(r["item"], tuple(bytes(r["pattern"]).split(b" "))) for r in own.collect()]
 
 
 def _hits(text: Column, patterns: list[tuple[str | None, tuple[bytes, ...]]]) -> Column:
