@@ -9,8 +9,8 @@ rows are found from the most significant slice downward: while more rows than
 asked for have the digit set, the others drop out.  The rows that tie at the
 border are resolved by their ids.
 
-Rows are indexed where they are read and the index is stored, in blocks of
-bounded size.  Queries are searched in blocks too: each is sent to the tasks,
+Rows are dealt into blocks of bounded size, indexed once, and the index is
+stored.  Queries are searched in blocks too: each is sent to the tasks,
 which go through the stored index and keep a query's best rows so far.
 
 Defined results: vectors that are null, empty, or hold a null or non-finite
@@ -203,14 +203,20 @@ def top_k(
         found = table.select(F.col(key).cast("long").alias("id"), whole_numbers(vector).alias("values"))
         return found.where(F.col("id").isNotNull() & F.col("values").isNotNull())
 
+    def blocks_of(table: DataFrame, most: int) -> int:
+        n, size = table.agg(F.count("*"), F.coalesce(F.sum(F.size("values")), F.lit(0))).first()
+        return max(1, -(-n // most), -(-size // BLOCK_VALUES))
+
     folder = run_folder(spark, "vectors")
-    prepared(rows).mapInPandas(lambda batches: _indexed(batches, block_rows), STORED).write.option("maxRecordsPerFile", 4).parquet(f"{folder}/index")
+    base = prepared(rows)
+    # Full blocks: a query takes about as long on a small block as on a large one.
+    dealt = base.repartition(blocks_of(base, block_rows))
+    dealt.mapInPandas(lambda batches: _indexed(batches, block_rows), STORED).write.option("maxRecordsPerFile", 4).parquet(f"{folder}/index")
     index = spark.read.schema(STORED).parquet(f"{folder}/index")
 
     prepared(queries).distinct().write.parquet(f"{folder}/queries")
     asked = spark.read.schema("id long, values array<long>").parquet(f"{folder}/queries")
-    n, size = asked.agg(F.count("*"), F.coalesce(F.sum(F.size("values")), F.lit(0))).first()
-    n_blocks = max(1, -(-n // block_queries), -(-size // BLOCK_VALUES))
+    n_blocks = blocks_of(asked, block_queries)
     found = "query_id long, vec_id long, score long"
     for block in range(n_blocks):
         own = asked.where(F.pmod(F.xxhash64("id", "values"), F.lit(n_blocks)) == block).toPandas()
