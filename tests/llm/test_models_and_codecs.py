@@ -239,17 +239,30 @@ def test_document_scores(spark):
     pieces = lattice.Pieces([("▁", -1.0), *((c, -2.0) for c in "abcnew")])
     rows = lattice.score(docs, docs["doc_id"] < 4, pieces, block_bytes=8).collect()
     counts, n, v = {"a": 2, "b": 2, "c": 1, " ": 3}, 8, 4
+    taught = pieces.learned({"▁": 3, "a": 1, "b": 1, "c": 1})
     for r in rows:
         tokens = [*(dict(texts)[r["doc_id"]] or "").lower().split(), " "]
         base = sum(math.log10((counts.get(t, 0) + 0.5) / (n + 0.5 * (v + 1))) for t in tokens)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(t in counts for t in tokens), n)
-        assert r["base_score"] == pytest.approx(base) and r["corpus_score"] < 0
-        marginal = sum(pieces.end if t == " " else pieces.marginal(t) for t in tokens)
-        assert r["score"] == pytest.approx(marginal / math.log(10))
+        assert r["base_score"] == pytest.approx(base)
+        marginals = [taught.end if t == " " else taught.marginal(t) for t in tokens]
+        assert r["pieces_score"] == pytest.approx(sum(marginals) / math.log(10))
+        whole = sum(math.log10((counts.get(t, 0) + v * math.exp(m)) / (n + v)) for t, m in zip(tokens, marginals, strict=True))
+        assert r["score"] == pytest.approx(whole)
     assert len(rows) == 5
     assert lattice.score(docs.limit(0), docs["doc_id"] < 4, pieces).collect() == []
 
 
+def test_held_out_texts_are_about_as_likely_as_by_word_counts(spark):
+    rng = random.Random(5)
+    stems = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(stems) + rng.choice(["", "s", "ed", "ing"]) for _ in range(40))) for i in range(100)], "doc_id long, text string")
+    # Ranks that say nothing about the texts: the pieces in use come last.
+    pieces = lattice.Pieces([(p, -float(i)) for i, p in enumerate([*(f"x{n}" for n in range(3000)), "▁", *"abcdefghinds", "ing", "ed"])])
+    rows = lattice.score(docs, docs["doc_id"] < 80, pieces).where("not learn").collect()
+    assert len(rows) == 20 and all(math.isfinite(r["score"]) and r["score"] > 1.1 * r["base_score"] for r in rows)
+
+
 @pytest.mark.parametrize("label", [None, "und"])
 def test_texts_stay_when_no_language_is_known(spark, label):
     texts = ["a text", "слово", "語", "123 ...", "", None]

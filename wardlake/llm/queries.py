@@ -109,7 +109,7 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     pieces = lattice.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
     held_out = _is_fold("doc_id", 5, 1)
     scored = lattice.score(read_table(spark, root, "documents"), ~held_out, pieces)
-    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "corpus_score")
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "pieces_score")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
