@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from wardlake.llm import bpe, credentials, language, lattice, quality, stages, toxicity, warc
 from wardlake.session import run_folder
@@ -190,6 +191,19 @@ def test_quality_on_held_out_rows(spark):
     assert sum((found[i] >= quality.PASS_MARK) == bool(good) for i, _, _, good in rows if i >= 300) >= 98
 
 
+def test_every_labelled_document_counts_for_quality(spark):
+    # Only one document in 500 is poor; 24,000 are labelled.
+    docs = spark.range(24_000).selectExpr("id as doc_id", "if(id % 500 = 7, 'AA BB CC DD', 'aa bb cc dd') as text", "int(id % 500 != 7) as quality")
+    forms = docs.select(F.col("doc_id").alias("key"), F.col("quality").cast("double").alias("label"), F.array(*[(F.col("quality") if i == 0 else F.lit(0)).cast("double") for i in range(quality.FEATURES)]).alias("form"))
+    pairs = []
+    real = quality.LogisticRegression.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality.LogisticRegression, "fit", lambda self, rows: (pairs.append(rows.count()), real(self, rows))[1])
+        model = quality.fit(forms)
+    assert pairs[0] == 24_000 - 48
+    assert model.scores(np.eye(quality.FEATURES)[:1])[0] >= quality.PASS_MARK > model.scores(np.zeros((1, quality.FEATURES)))[0]
+
+
 @pytest.mark.parametrize("value,expected", [(None, "pass mark"), (1, "high"), (0, "low")])
 def test_models_without_two_classes(spark, value, expected):
     docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")

@@ -6,6 +6,10 @@ being preferred is the logistic function of the difference in strength.  A
 document passes if its strength lies above the quantile of strengths that
 matches the share of good documents among the labelled ones.
 
+The model is fitted on every labelled document.  They are dealt to blocks, which
+hold documents of both classes, and each document is in a pair of its block at
+least once.
+
 Features describe form, not topic: the mix of characters, word length, and how
 much of the text repeats itself.
 
@@ -21,14 +25,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.text import as_bytes, bounded_sample, slices
+from wardlake.llm.text import as_bytes, slices
+from wardlake.session import run_folder
 
-# Labelled documents that the model is fitted on, at most, and preference pairs drawn from them.
-TRAINING_ROWS = 20_000
-PAIRS = 50_000
+# Labelled documents in a block on average, and how many of the rarer class it holds if there are as many.
+BLOCK_ROWS = 4_000
+BLOCK_RARE = 100
+# The strength at the pass mark is exact to this part of all labelled documents.
+BAR_ACCURACY = 100_000
 # Scores from here on pass.
 PASS_MARK = 0.7
 FEATURES = 128 + 5
@@ -64,40 +73,56 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip(gap, -30, 30)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1.0, steps: int = 25, seed: int = 11) -> PreferenceModel:
-    """Fit the strengths on differences between good and poor documents by Newton's method."""
-    upper, lower = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    if not len(upper) or not len(lower):
-        return PreferenceModel(np.zeros(FEATURES), 0.0 if not len(good) else -60.0 if len(upper) else 60.0)
-    rng = np.random.default_rng(seed)
-    scale = x.std(axis=0) + 1e-3
-    preferred, other = rng.choice(upper, pairs), rng.choice(lower, pairs)
-    gaps = (x[preferred] - x[other]) / scale
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(gaps @ w, -30, 30)))
-        slope = gaps.T @ (1 - chance) - penalty * w
-        bend = (gaps * (chance * (1 - chance))[:, None]).T @ gaps + penalty * np.eye(len(w))
-        step = np.linalg.solve(bend, slope)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    weights = w / scale
-    return PreferenceModel(weights, float(np.quantile(x @ weights, len(lower) / len(good))))
-
-
-def train(documents: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text", max_rows: int = TRAINING_ROWS) -> PreferenceModel:
-    """Fit on the labelled documents, or on a fixed sample of ``max_rows`` of them."""
-    chosen = bounded_sample(labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("label")), key, max_rows)
+def _preferences(block: pd.DataFrame) -> pd.DataFrame:
+    """Differences between good and poor documents of a block, every second one turned round; each document is in one."""
+    block = block.sort_values(["order", "key"], kind="stable")
+    good, poor = (np.array(block["form"][block["label"] == label].tolist()).reshape(-1, FEATURES) for label in (1, 0))
+    n = max(len(good), len(poor)) if len(good) and len(poor) else 0
+    at = np.arange(n)
+    sign = 1 - 2 * (at % 2)
+    gaps = (good[at % len(good)] - poor[at % len(poor)]) * sign[:, None] if n else np.empty((0, FEATURES))
+    return pd.DataFrame({"gap": list(gaps), "preferred": (sign > 0).astype(float)})
+
+
+def fit(forms: DataFrame, penalty: float = 2e-5) -> PreferenceModel:
+    """Fit the strengths of all rows of ``forms`` (key, label, form) on differences between good and poor ones."""
+    counts = {r["label"]: r["count"] for r in forms.groupBy("label").count().collect()}
+    good, poor = counts.get(1.0, 0), counts.get(0.0, 0)
+    if not good or not poor:
+        return PreferenceModel(np.zeros(FEATURES), 0.0 if not good + poor else -60.0 if good else 60.0)
+    rare, rows = min(good, poor), good + poor
+    blocks = rows // BLOCK_ROWS + 1
+    # Documents of the rarer class are in as many blocks as it takes to have enough in each.
+    copies = -(-min(rare, BLOCK_RARE) * blocks // rare)
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("label") == float(good <= poor), copies - 1).otherwise(0)))
+    dealt = forms.withColumn("order", F.xxhash64("key", "form")).select("*", copy.alias("copy"))
+    dealt = dealt.withColumn("block", F.pmod(F.col("order") + F.col("copy"), F.lit(blocks)))
+    pairs = dealt.groupBy("block").applyInPandas(_preferences, "gap array<double>, preferred double")
+    learner = LogisticRegression(featuresCol="gap", labelCol="preferred", fitIntercept=False, regParam=penalty, maxIter=100)
+    weights = learner.fit(pairs.select(array_to_vector("gap").alias("gap"), "preferred")).coefficients.toArray()
+
+    @F.pandas_udf("double")
+    def strength(column: pd.Series) -> pd.Series:
+        return pd.Series(np.array(column.tolist()).reshape(-1, FEATURES) @ weights)
+
+    # Half-way between the last document that shall fail and the first that shall pass.
+    edges = forms.agg(F.percentile_approx(strength("form"), [poor / rows, (poor + 1) / rows], BAR_ACCURACY)).first()[0]
+    return PreferenceModel(weights, sum(edges) / 2)
+
+
+def train(documents: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text") -> PreferenceModel:
+    """Fit on all labelled documents."""
 
     @F.pandas_udf("array<double>")
     def form_of(texts: pd.Series) -> pd.Series:
         return texts.map(form)
 
-    rows = documents.select(key, as_bytes(text).alias("data")).join(F.broadcast(chosen), key).select(key, "label", form_of("data").alias("form")).toPandas()
-    rows = rows.sort_values([key, "label"], kind="stable")
-    x = np.array([np.asarray(f) for f in rows["form"]], float).reshape(-1, FEATURES)
-    return fit(x, rows["label"].to_numpy(float))
+    chosen = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("label"))
+    forms = documents.select(key, as_bytes(text).alias("data")).join(chosen, key).select(F.col(key).alias("key"), "label", form_of("data").alias("form"))
+    # Stored, since fitting reads them several times.
+    stored = run_folder(documents.sparkSession, "forms")
+    forms.write.parquet(stored)
+    return fit(documents.sparkSession.read.parquet(stored))
 
 
 def quality(text: Column | str, model: PreferenceModel) -> Column:
