@@ -13,7 +13,8 @@ from wardlake.operators.quality import QualityGateError, Unique
 from wardlake.operators.stats import student_t_two_sided
 from wardlake.operators.tiers import attach_tier
 from wardlake.plans import audits, findings, ingest, reports
-from wardlake.sources.tables import PERFORMANCE_EXPORT_COLUMNS
+from wardlake.plans.landing import standardize_all_readings
+from wardlake.sources.tables import CARE_EXPORT_COLUMNS, PERFORMANCE_EXPORT_COLUMNS
 
 
 def test_shortest_decimal(spark):
@@ -128,3 +129,13 @@ def test_a_passing_load_pads_ids_and_types_scores(spark, export, tmp_path):
     rows = ingest.bronze_performance_scores(spark, export, min_rows=1, halt=False).collect()
     assert len(rows) == 5
     assert {r["facility_id"] for r in rows} >= {"010001", "010002", "010003"}
+
+
+def test_readings_are_not_sorted_before_they_are_shuffled(spark):
+    row = {c: "x" for c in CARE_EXPORT_COLUMNS}
+    rows = [{**row, "score": s, "facility_id": i} for s, i in [("2", "1"), ("1", "1"), ("3", None), (None, None), ("4", "2")]]
+    raw = spark.createDataFrame([tuple(r[c] for c in CARE_EXPORT_COLUMNS) for r in rows], ", ".join(f"{c} string" for c in CARE_EXPORT_COLUMNS))
+    found = standardize_all_readings(raw)
+    assert sorted((r["facility_id"] or "", r["score_raw"] or "") for r in found.collect()) == [("", ""), ("000001", "1"), ("000002", "4")]
+    plan = standardize_all_readings(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_smallest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_smallest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], deal_by: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys``: the smallest by ``order`` compared left to right, nulls first.
 
     Written as ``min(struct(...))`` per key, so Spark combines rows before the
     shuffle (a key repeated on a third of all rows is reduced map-side) and the
     survivor never depends on partitioning.  Null keys form one group.
+    Combining sorts all rows that a task reads.  Where most keys occur once that
+    saves nothing, so with ``deal_by``, some or all of the keys, rows are dealt to tasks
+    by these as they are read and sorted only there, in far smaller parts.
     Output columns are ``keys`` followed by the other ``order`` columns, in the
     input's column order.
     """
@@ -21,6 +24,6 @@ def keep_smallest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[st
     rest = [c for c in order if c not in keys]
     if not rest:
         return df.select(*keys).distinct()
-    agg = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_smallest"))
+    agg = (df.repartition(*deal_by) if deal_by else df).groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_smallest"))
     out_cols = [c for c in df.columns if c in keys or c in rest]
     return agg.select(*[F.col(c) if c in keys else F.col(f"_smallest.{c}").alias(c) for c in out_cols])

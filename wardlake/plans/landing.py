@@ -45,6 +45,8 @@ READING_COLUMNS = (
     "end_date",
 )
 READING_KEY = ("facility_id", "measure_id", "start_date", "end_date")
+# Readings of one measure over time: few for each hospital, and so alike that they are small when shuffled together.
+READING_SERIES = ("facility_id", "measure_id")
 
 # Measures whose score is a number of minutes.
 MINUTE_MEASURES = ("OP_18a", "OP_18b", "OP_18c", "OP_18d")
@@ -128,7 +130,7 @@ def standardize_readings(landed: DataFrame) -> DataFrame:
     ``score_numeric`` is set for the minute measures only, when the score is
     available and a plain decimal number.
     """
-    kept = keep_smallest_per_key(landed, READING_KEY, READING_COLUMNS)
+    kept = keep_smallest_per_key(landed, READING_KEY, READING_COLUMNS, deal_by=READING_SERIES)
     numeric = F.when(
         F.col("measure_id").isin(*MINUTE_MEASURES) & score_available("score"), plain_double("score")
     )
@@ -137,7 +139,7 @@ def standardize_readings(landed: DataFrame) -> DataFrame:
 
 def standardize_all_readings(care_export: DataFrame) -> DataFrame:
     """The whole multi-condition export standardized: one row per reading key, every measure numeric."""
-    kept = keep_smallest_per_key(care_export, READING_KEY, CARE_EXPORT_COLUMNS)
+    kept = keep_smallest_per_key(care_export, READING_KEY, CARE_EXPORT_COLUMNS, deal_by=READING_SERIES)
     numeric = F.when(score_available("score"), plain_double("score"))
     cols = _standard_reading_columns(kept, numeric)
     return kept.select(
