@@ -191,6 +191,13 @@ def test_quality_on_held_out_rows(spark):
     assert sum((found[i] >= quality.PASS_MARK) == bool(good) for i, _, _, good in rows if i >= 300) >= 98
 
 
+def test_quality_shuffles_features_instead_of_texts(spark):
+    docs, _ = labelled(spark)
+    forms = quality.labelled_forms(docs.drop("quality"), docs.select("doc_id", "quality").hint("merge"), "quality", "doc_id", "text")
+    plan = forms._jdf.queryExecution().executedPlan().toString()
+    assert -1 < plan.find("Exchange") < plan.find("ArrowEvalPython")
+
+
 def test_every_labelled_document_counts_for_quality(spark):
     # Only one document in 500 is poor; 24,000 are labelled.
     docs = spark.range(24_000).selectExpr("id as doc_id", "if(id % 500 = 7, 'AA BB CC DD', 'aa bb cc dd') as text", "int(id % 500 != 7) as quality")

@@ -110,18 +110,25 @@ def fit(forms: DataFrame, penalty: float = 2e-5) -> PreferenceModel:
     return PreferenceModel(weights, sum(edges) / 2)
 
 
-def train(documents: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text") -> PreferenceModel:
-    """Fit on all labelled documents."""
+def labelled_forms(documents: DataFrame, labels: DataFrame, label: str, key: str, text: str) -> DataFrame:
+    """(key, label, form) of every labelled document.
+
+    Texts stay where they are read: only their features, of fixed size, are shuffled to the labels.
+    """
 
     @F.pandas_udf("array<double>")
     def form_of(texts: pd.Series) -> pd.Series:
         return texts.map(form)
 
     chosen = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("label"))
-    forms = documents.select(key, as_bytes(text).alias("data")).join(chosen, key).select(F.col(key).alias("key"), "label", form_of("data").alias("form"))
+    return documents.select(key, form_of(as_bytes(text)).alias("form")).join(chosen, key).select(F.col(key).alias("key"), "label", "form")
+
+
+def train(documents: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text") -> PreferenceModel:
+    """Fit on all labelled documents."""
     # Stored, since fitting reads them several times.
     stored = run_folder(documents.sparkSession, "forms")
-    forms.write.parquet(stored)
+    labelled_forms(documents, labels, label, key, text).write.parquet(stored)
     return fit(documents.sparkSession.read.parquet(stored))
 
 
