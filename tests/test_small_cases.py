@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardlake.functions.formatting import shortest_decimal
+from wardlake.operators import dedupe
 from wardlake.operators.quality import QualityGateError, Unique
 from wardlake.operators.stats import student_t_two_sided
 from wardlake.operators.tiers import attach_tier
@@ -139,3 +140,22 @@ def test_readings_are_not_sorted_before_they_are_shuffled(spark):
     assert sorted((r["facility_id"] or "", r["score_raw"] or "") for r in found.collect()) == [("", ""), ("000001", "1"), ("000002", "4")]
     plan = standardize_all_readings(raw)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    columns = ", ".join(f"cast(id div 2 as string) {c}" for c in CARE_EXPORT_COLUMNS)
+    raw = spark.range(400).selectExpr(*columns.split(", "))
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 10)
+    found = standardize_all_readings(raw)
+    assert found.count() == 200
+    assert found.rdd.getNumPartitions() == 40
+
+
+def test_hospitals_are_counted_where_their_readings_are(spark):
+    row = {c: "x" for c in CARE_EXPORT_COLUMNS} | {"end_date": "12/31/2024"}
+    rows = [{**row, "facility_id": i, "score": s} for i, s in [("1", "5"), ("000001", "6"), ("2", "N/A"), ("2", "N/A")]]
+    raw = spark.createDataFrame([tuple(r[c] for c in CARE_EXPORT_COLUMNS) for r in rows], ", ".join(f"{c} string" for c in CARE_EXPORT_COLUMNS))
+    found = reports.availability(standardize_all_readings(raw))
+    assert [tuple(r) for r in found.collect()] == [("x", "x", 2024, 3, 2, 2, 2 / 3)]
+    # One shuffle deals the readings, the other gathers the counts.
+    assert reports.availability(standardize_all_readings(raw))._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
