@@ -242,6 +242,15 @@ def test_language_on_held_out_rows(spark):
     assert {r[0]["lang"] for r in docs.select(language.language("text", nothing)).collect()} == {"und"}
 
 
+def test_language_machines_are_fitted_in_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, SPEECH[lang], lang) for i, lang in enumerate(list(SPEECH) * 3)], "doc_id long, text string, lang string")
+    monkeypatch.setattr(type(docs), "toPandas", None)  # no text or feature comes to the driver
+    model = language.train(docs)
+    assert model.families.classes == ["germanic", "romance"] and model.families.machines.shape == (1, language.SIZE + 1)
+    assert model.within["romance"].classes == ["es", "fr"]
+    assert model.predict([text.encode() for text in SPEECH.values()])["lang"].tolist() == list(SPEECH)
+
+
 def test_marginal_sums_over_all_segmentations():
     pieces = lattice.Pieces([("▁a", -0.0), ("▁", -1.0), ("a", -2.0), ("b", -3.0), ("ab", -4.0), ("▁ab", -5.0), ("aba", -6.0)])
     text, total = "▁abab", 0.0
@@ -299,6 +308,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept, key=str) == sorted([(3, same), (None, other), (7, third), (7, "a text of its own"), (8, None)], key=str)
 
 
+def test_groups_of_documents_with_ids_need_no_copy_of_the_texts(spark, monkeypatch):
+    same = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(9, same), (4, same), (5, "another text of more than five words"), (6, None), (7, None)], "doc_id long, text string")
+    monkeypatch.setattr(stages, "run_folder", None)
+    assert sorted(r.doc_id for r in stages.one_of_each_group(spark, docs, "").collect()) == [4, 5, 6, 7]
+
+
 def test_stages_take_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for stage in (stages.known_language, stages.one_of_each_group, stages.without_benchmark_passages, stages.masked_secrets):

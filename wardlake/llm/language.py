@@ -23,7 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.text import as_bytes
+from wardlake.llm.text import as_bytes, small_batches
+from wardlake.session import run_folder
 
 UNKNOWN = "und"
 SIZE = 4096
@@ -82,17 +83,6 @@ class Vote:
     classes: list[str]
     machines: np.ndarray = field(default_factory=lambda: np.zeros((0, SIZE + 1), np.float32))
 
-    @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray) -> "Vote":
-        classes = sorted(set(y.tolist()))
-        found = []
-        for a, b in combinations(classes, 2):
-            rows = (y == a) | (y == b)
-            own = np.ones((rows.sum(), SIZE + 1), np.float32)
-            own[:, :-1] = x[rows]
-            found.append(separate(own, np.where(y[rows] == a, 1, -1).astype(np.float32)))
-        return cls(classes, np.array(found, np.float32).reshape(-1, SIZE + 1))
-
     def choose(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chosen class of each row as an index, and how sure the closest of its duels was (0.5 to 1 for a winner)."""
         margins = x @ self.machines[:, :-1].T + self.machines[:, -1]
@@ -112,11 +102,6 @@ class LanguageModel:
     families: Vote
     within: dict[str, Vote]
 
-    @classmethod
-    def fit(cls, x: np.ndarray, languages: np.ndarray) -> "LanguageModel":
-        family = np.array([FAMILY_OF.get(c, c) for c in languages.tolist()], object)
-        return cls(Vote.fit(x, family), {f: Vote.fit(x[family == f], languages[family == f]) for f in sorted(set(family.tolist()))})
-
     def predict(self, texts: list[bytes]) -> pd.DataFrame:
         """Language and score of each text."""
         out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
@@ -134,6 +119,22 @@ class LanguageModel:
         return out
 
 
+def contests(languages: list[str]) -> dict[str, dict[str, list[str]]]:
+    """Between which classes each vote decides, and the languages of each class: "" holds the families, each family its own languages."""
+    families: dict[str, dict[str, list[str]]] = {}
+    for language in sorted(languages):
+        families.setdefault(FAMILY_OF.get(language, language), {})[language] = [language]
+    return {"": {f: list(families[f]) for f in sorted(families)}} | {f"family {f}": families[f] for f in sorted(families)}
+
+
+def fit_machine(rows: pd.DataFrame) -> pd.DataFrame:
+    """The machine of one pair of classes from the texts of both."""
+    rows = rows.sort_values(["key", "language"], kind="stable")
+    x = np.ones((len(rows), SIZE + 1), np.float32)
+    x[:, :-1] = np.frombuffer(b"".join(rows.pop("counts")), np.float16).reshape(-1, SIZE)
+    return pd.DataFrame({"machine": rows["machine"].iloc[:1], "weights": [separate(x, rows["side"].to_numpy(np.float32)).tobytes()]})
+
+
 def train(documents: DataFrame, lang: str = "lang", key: str = "doc_id", text: str = "text", max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit on the documents with a language, or on ``max_rows`` of them with rare languages first."""
     known = documents.where(F.col(key).isNotNull() & F.col(lang).isNotNull()).select(key, F.col(lang).alias("language"))
@@ -146,12 +147,25 @@ def train(documents: DataFrame, lang: str = "lang", key: str = "doc_id", text: s
     def counts_of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda data: letter_counts(data).astype(np.float16).tobytes())
 
-    rows = documents.select(key, as_bytes(text).alias("data")).join(F.broadcast(chosen), key).select(key, "language", counts_of("data").alias("counts")).toPandas()
-    rows = rows.sort_values([key, "language"], kind="stable")
-    languages = rows["language"].to_numpy(object)
-    # Half floats until a machine is fitted: the driver holds one copy of the sample and the rows of one pair.
-    x = np.frombuffer(b"".join(rows.pop("counts")), np.float16).reshape(-1, SIZE)
-    return LanguageModel.fit(x, languages)
+    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "letter-counts")
+    rows = documents.select(key, as_bytes(text).alias("data")).join(F.broadcast(chosen), key)
+    rows.select(F.col(key).alias("key"), "language", counts_of("data").alias("counts")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+
+    votes = contests([r[0] for r in rows.select("language").distinct().collect()])
+    pairs = [(vote, a, b) for vote, classes in votes.items() for a, b in combinations(classes, 2)]
+    sides = [(c, k, side) for k, (vote, a, b) in enumerate(pairs) for own, side in ((a, 1), (b, -1)) for c in votes[vote][own]]
+    # Each machine is fitted by a task of its own; only the weights come to the driver.
+    texts = rows.join(F.broadcast(spark.createDataFrame(sides, "language string, machine int, side int")), "language")
+    with small_batches(spark):
+        fitted = texts.groupBy("machine").applyInPandas(fit_machine, "machine int, weights binary").collect() if pairs else []
+    weights = {r["machine"]: np.frombuffer(r["weights"], np.float32) for r in fitted}
+
+    def vote_of(vote: str) -> Vote:
+        own = [weights[k] for k, pair in enumerate(pairs) if pair[0] == vote]
+        return Vote(list(votes[vote]), np.array(own, np.float32).reshape(-1, SIZE + 1))
+
+    return LanguageModel(vote_of(""), {f: vote_of(f"family {f}") for f in votes[""]})
 
 
 def has_letter(text: Column | str) -> Column:

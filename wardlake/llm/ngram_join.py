@@ -34,7 +34,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.components import connected
@@ -212,12 +212,12 @@ def _postings(rows: DataFrame, sketch: np.ndarray) -> DataFrame:
     return rows.mapInPandas(first, "token long, node long, size long")
 
 
-def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key may be among the wanted ones, by a filter of fixed size.
+def _may_hold(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A filter of fixed size over the wanted keys: its table of one row, and whether a row's key may be among them.
 
     Spark itself looks the bits up, so that a task that reads texts needs one Python process only.
     """
-    place = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks = np.zeros(FILTER_BITS, bool)
@@ -228,9 +228,19 @@ def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     parts = wanted.select(place.alias("place")).coalesce(8).mapInPandas(mark, "marks binary").rdd.map(lambda r: np.frombuffer(r[0], np.uint8))
     marks = parts.treeAggregate(np.zeros(FILTER_BITS // 8, np.uint8), lambda x, y: x | y, lambda x, y: x | y)
 
-    table = rows.sparkSession.createDataFrame([(marks.view(np.int64).tolist(),)], "marks array<long>", verifySchema=False)
-    bit = F.getbit(F.get("marks", (place / 64).cast("int")), (place % 64).cast("int"))
-    return rows.join(F.broadcast(table), bit == 1, "left_semi")
+    table = wanted.sparkSession.createDataFrame([(marks.view(np.int64).tolist(),)], "marks array<long>", verifySchema=False)
+    return F.broadcast(table), F.getbit(F.get(table["marks"], (place / 64).cast("int")), (place % 64).cast("int")) == 1
+
+
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key may be among the wanted ones."""
+    return rows.join(*_may_hold(wanted, "key"), "left_semi")
+
+
+def without_keys(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose key isn't among the dropped ones; of the others' texts, hardly any are shuffled."""
+    may_hold = _may_hold(dropped, key)
+    return rows.join(*may_hold, "left_anti").unionByName(rows.join(*may_hold, "left_semi").join(dropped, key, "left_anti").select(rows.columns))
 
 
 def _sets(rows: DataFrame) -> DataFrame:
@@ -337,26 +347,27 @@ def _groups(documents: DataFrame, key: str, text: str) -> DataFrame:
         sets.unpersist()
         return found
 
-    names = None
+    names, rest = None, shared.withColumn("component", F.col("node"))
     for turn in range(STAR_TURNS + 1):
-        if names is None:
-            rest = shared.withColumn("component", F.col("node"))
-        else:
-            rest = shared.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        if names is not None:
+            rest = rest.drop("component").join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            # A group whose sets are all joined has nothing left to find: later turns don't shuffle it.
+            several = F.min("component").over(token) != F.max("component").over(token)
+            rest = stored(rest.withColumn("several", several).where("several").drop("several"))
         if turn == STAR_TURNS:
             cells = stored(_cells(rest).join(described.select("node", "bits"), "node"))
             bundle = F.pmod(F.xxhash64("token", "level", "row", "column"), F.lit(cells.count() // 20_000 + 1))
             pairs = cells.groupBy(bundle.alias("bundle")).applyInPandas(_search, "a long, b long").distinct()
         else:
             # Each set is compared with one hub of each kind: that of its largest group.
-            best = []
+            groups, best = rest, []
             for i in range(HUBS if turn else 1):
                 hub = F.min_by(F.struct("node", "size", "component"), F.xxhash64("node", F.lit(turn * HUBS + i))).over(token)
-                rest = rest.withColumn(f"hub{i}", hub)
+                groups = groups.withColumn(f"hub{i}", hub)
                 size, component = F.col(f"hub{i}.size"), F.col(f"hub{i}.component")
                 near = (F.col("component") != component) & (WHOLE * F.least("size", size) >= SHARE * F.greatest("size", size))
                 best.append(F.max_by(f"hub{i}.node", F.when(near, F.struct("sets", "token"))))
-            chosen = rest.groupBy(F.col("node").alias("b")).agg(F.array_compact(F.array_distinct(F.array(*best))).alias("hubs"))
+            chosen = groups.groupBy(F.col("node").alias("b")).agg(F.array_compact(F.array_distinct(F.array(*best))).alias("hubs"))
             pairs = chosen.select("b", F.explode("hubs").alias("a"))
         names = connected(compared(pairs), names)
     named = heads.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))

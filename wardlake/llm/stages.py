@@ -43,6 +43,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Each row counts for itself, also if it repeats an id.  Texts without words
     are in no group and all stay.
     """
+    repeated = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if repeated.isEmpty():  # ids tell rows apart, and a group is named by its smallest one
+        others = ngram_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").checkpoint(eager=True)
+        return ngram_join.without_keys(docs, others, "doc_id")
     folder, row = run_folder(spark, "numbered"), unused(docs, "row")
     # Stored, since the numbers could differ each time the rows are read.
     docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
